@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from valuetrail.operators import approx, identity, models
 from valuetrail.operators import customers as cust
 from valuetrail.operators import orders as ords
 from valuetrail.operators import quality as dq
 from valuetrail.operators import reports as rep
 from valuetrail.plans import refresh
-from valuetrail.session import warehouse_root
+from valuetrail.session import new_run_folder, warehouse_root
 from valuetrail.sources.sinks import nan_to_null, table_location
 from valuetrail.sources.tables import Sources, read_customers, read_orders, read_rates, read_sources
+from valuetrail.streaming import jobs as streams
+from valuetrail.streaming.jobs import StreamPaths
 
 
 def _dim_fct(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -323,3 +326,79 @@ def publish_clv_report(spark: SparkSession, source_dir: str, output_root: str |
 def export_clean_csv(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     dim, fct = _dim_fct(spark, source_dir)
     return refresh.export_clean_csv(dim, fct, _root(spark, output_root))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_root(spark: SparkSession, name: str) -> StreamPaths:
+    return StreamPaths.under(new_run_folder(spark, name), name)
+
+
+def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
+    return streams.stream_clean_orders(orders, read_rates(spark, source_dir), _stream_root(spark, "fct_orders"))
+
+
+def stream_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
+    return streams.stream_customer_value(
+        orders, read_rates(spark, source_dir), _stream_root(spark, "customer_value")
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
+    return streams.stream_daily_revenue(
+        orders, read_rates(spark, source_dir), _stream_root(spark, "daily_revenue")
+    )
+
+
+def stream_dq_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
+    return streams.stream_dq_order_counts(orders, _stream_root(spark, "dq_order_counts"))
+
+
+def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = streams.customer_stream(spark, source_dir, file_glob="raw_customers.parquet")
+    return streams.stream_latest_customers(customers, _stream_root(spark, "dim_customers"))
+
+
+# ------------------------------------------------------------------ estimates
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(read_orders(spark, source_dir))
+
+
+def approx_clv_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_clv_quantiles(_report(spark, source_dir))
+
+
+def approx_amount_quantiles_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_currency(read_orders(spark, source_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_heavy_customers(read_orders(spark, source_dir))
+
+
+# ------------------------------------------------------------------ identities and scores
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(read_customers(spark, source_dir))
+
+
+def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, source_dir)
+    return models.customer_value_segments(dim, fct)
+
+
+def clv_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, source_dir)
+    return models.clv_forecast(dim, fct)
+
+
+def order_amount_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.order_amount_anomalies(clean_orders(spark, source_dir))

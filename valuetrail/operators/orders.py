@@ -16,12 +16,15 @@ from valuetrail.functions import BASE_CURRENCY, normalize_currency, round_to_cen
 from valuetrail.operators.sizing import broadcast_if_small
 from valuetrail.sources.schemas import ORDER_COLUMNS
 
-AMOUNT = F.col("total_amount")
 
+def _amount() -> Column:
+    return F.col("total_amount")
 
-def is_valid_amount(amount: Column = AMOUNT) -> Column:
+
+def is_valid_amount(amount: Column | None = None) -> Column:
     """Above zero.  NaN compares above every number in Spark, so it is
     excluded explicitly; NULL fails the comparison."""
+    amount = _amount() if amount is None else amount
     return (amount > 0) & ~F.isnan(amount)
 
 
@@ -33,8 +36,9 @@ def filter_valid_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_valid_amount())
 
 
-def rejection_reason(amount: Column = AMOUNT) -> Column:
+def rejection_reason(amount: Column | None = None) -> Column:
     """Why the fact table drops an order, NULL when it keeps it."""
+    amount = _amount() if amount is None else amount
     return (
         F.when(amount.isNull(), "missing")
         .when(F.isnan(amount), "not_a_number")
@@ -105,9 +109,9 @@ def usd_amount(base: str = BASE_CURRENCY) -> Column:
     and for a missing quote; a matched NULL rate gives NULL; otherwise amount
     times rate, rounded to cents.  NaN (from a NaN rate) is stored as NULL.
     """
-    converted = round_to_cents(AMOUNT * F.col("_rate"))
+    converted = round_to_cents(_amount() * F.col("_rate"))
     value = F.when(
-        (F.col("_currency_norm") == base) | ~F.col("_rate_found"), AMOUNT
+        (F.col("_currency_norm") == base) | ~F.col("_rate_found"), _amount()
     ).otherwise(converted)
     return F.nanvl(value, F.lit(None).cast("double"))
 
@@ -123,7 +127,7 @@ def fx_rate_lookup(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 def convert_to_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Every order with a readable amount (any sign) and its dollar amount."""
-    readable = orders.where(AMOUNT.isNotNull() & ~F.isnan(AMOUNT))
+    readable = orders.where(_amount().isNotNull() & ~F.isnan(_amount()))
     return attach_rates(readable, rates).select(
         "order_id", "currency", "order_date", "total_amount", usd_amount().alias("usd_amount")
     )
@@ -155,6 +159,6 @@ def currency_normalization(orders: DataFrame) -> DataFrame:
 
 def cents_rounding(orders: DataFrame) -> DataFrame:
     """order_id, amount and the amount rounded to cents, for readable amounts."""
-    return orders.where(AMOUNT.isNotNull() & ~F.isnan(AMOUNT)).select(
-        "order_id", "total_amount", round_to_cents(AMOUNT).alias("amount_cents")
+    return orders.where(_amount().isNotNull() & ~F.isnan(_amount())).select(
+        "order_id", "total_amount", round_to_cents(_amount()).alias("amount_cents")
     )

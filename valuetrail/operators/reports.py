@@ -9,7 +9,7 @@ partial row per map task instead of a skewed join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuetrail.functions import (
@@ -23,7 +23,8 @@ from valuetrail.functions import (
 )
 from valuetrail.operators.ranking import ntile_of_position, with_global_position
 
-USD = F.col("usd_amount")
+def _usd() -> Column:
+    return F.col("usd_amount")
 
 
 def cohort_of(day_col: str = "signup_date"):
@@ -40,7 +41,7 @@ def order_totals_by_customer(fct: DataFrame) -> DataFrame:
     return (
         fct.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("order_id").alias("_orders"), fixed_sum(USD).alias("_usd"))
+        .agg(F.count("order_id").alias("_orders"), fixed_sum(_usd()).alias("_usd"))
     )
 
 
@@ -159,7 +160,7 @@ def cohort_month_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
     per_customer_month = (
         fct.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", order_month().alias("order_month"))
-        .agg(F.count(F.lit(1)).alias("_orders"), fixed_sum(USD).alias("_usd"))
+        .agg(F.count(F.lit(1)).alias("_orders"), fixed_sum(_usd()).alias("_usd"))
     )
     cohorts = dim.select("customer_id", cohort_of().alias("customer_cohort"))
     return (
@@ -199,7 +200,7 @@ def customer_order_span(dim: DataFrame, fct: DataFrame) -> DataFrame:
 def revenue_by_status(fct: DataFrame) -> DataFrame:
     """Orders and dollars per raw status value (NULL is a status)."""
     return fct.groupBy("status").agg(
-        F.count(F.lit(1)).alias("orders"), exact_sum_or_zero(USD).alias("usd_value")
+        F.count(F.lit(1)).alias("orders"), exact_sum_or_zero(_usd()).alias("usd_value")
     )
 
 
@@ -207,8 +208,8 @@ def daily_usd_revenue(fct: DataFrame) -> DataFrame:
     """Orders, dollars and unpriced orders per stored order_date text."""
     return fct.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        exact_sum_or_zero(USD).alias("usd_value"),
-        F.count_if(USD.isNull()).alias("unpriced_orders"),
+        exact_sum_or_zero(_usd()).alias("usd_value"),
+        F.count_if(_usd().isNull()).alias("unpriced_orders"),
     )
 
 
@@ -223,8 +224,8 @@ def revenue_by_currency(fct_with_case: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             exact_sum("total_amount").alias("local_amount"),
-            exact_sum_or_zero(USD).alias("usd_value"),
-            F.count_if((F.col("fx_case") == "converted") & USD.isNotNull()).alias("converted_orders"),
+            exact_sum_or_zero(_usd()).alias("usd_value"),
+            F.count_if((F.col("fx_case") == "converted") & _usd().isNotNull()).alias("converted_orders"),
         )
     )
 
@@ -244,7 +245,7 @@ def fx_match_breakdown(fct_with_case: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(hit).alias(f"{case}__orders"),
             exact_sum_or_zero(F.when(hit, F.col("total_amount"))).alias(f"{case}__local"),
-            exact_sum_or_zero(F.when(hit, USD)).alias(f"{case}__usd"),
+            exact_sum_or_zero(F.when(hit, _usd())).alias(f"{case}__usd"),
         ]
     wide = fct_with_case.agg(*aggs)
     stack_args = ", ".join(f"'{c}', `{c}__orders`, `{c}__local`, `{c}__usd`" for c in FX_CASES)
@@ -255,7 +256,7 @@ def fx_match_breakdown(fct_with_case: DataFrame) -> DataFrame:
 
 def _orphan_totals(dim: DataFrame, fct: DataFrame) -> DataFrame:
     per_customer = fct.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), fixed_sum(USD).alias("_usd")
+        F.count(F.lit(1)).alias("orders"), fixed_sum(_usd()).alias("_usd")
     )
     return per_customer.join(dim.select("customer_id"), "customer_id", "left_anti")
 
@@ -281,8 +282,8 @@ def report_reconciliation(dim: DataFrame, fct: DataFrame, report: DataFrame) ->
     orphan = _orphan_totals(dim, fct).agg(as_double(F.sum("_usd"), zero_when_null=True))
     return fct.agg(
         F.count(F.lit(1)).alias("fct_rows"),
-        exact_sum_or_zero(USD).alias("fct_usd"),
-        F.count_if(USD.isNull()).alias("null_usd_rows"),
+        exact_sum_or_zero(_usd()).alias("fct_usd"),
+        F.count_if(_usd().isNull()).alias("null_usd_rows"),
     ).select(
         "fct_rows",
         "fct_usd",
