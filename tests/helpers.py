@@ -3,7 +3,9 @@ and compare two results as multisets (or in order) with a float tolerance."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 
@@ -67,3 +69,11 @@ def compare_rows(got: list[tuple], want: list[tuple], ordered: bool = False, rel
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

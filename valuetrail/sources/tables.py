@@ -34,8 +34,8 @@ FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
 # Options that make CSV lossless for text: RFC 4180 quoting (a quote inside a
 # value is doubled), no trimming of surrounding white space, values spanning
-# lines allowed, NULL written as an unquoted empty field and empty text as a
-# quoted one ("").
+# lines allowed, and NULL written as the marker \N so that it stays distinct
+# from empty text (written as ""); a text that is exactly \N reads back NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -44,6 +44,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
 }
 
 _INTEGRAL = (LongType, IntegerType, ShortType, ByteType)
