@@ -150,3 +150,21 @@ def test_customer_orders_keeps_lonely_customers(spark):
     lonely = pairs.where(F.col("order_id").isNull() & F.col("order_date").isNull()).select("customer_id")
     assert [r[0] for r in lonely.collect()] == [4]
     assert pairs.where(F.col("customer_id") == 99).count() == 0
+
+
+def test_extreme_amounts_do_not_fail_sums(spark):
+    inf = float("inf")
+    orders = orders_df(spark, [
+        (1, 1, "2023-05-01", inf, "USD", "DONE"),
+        (2, 1, "2023-05-01", 1e35, "USD", "DONE"),
+        (3, 2, "2023-05-01", 1e35, "USD", "DONE"),
+        (4, 2, "2023-05-01", 0.1, "USD", "DONE"),
+        (5, 3, "2023-05-01", 0.1, "USD", "DONE"),
+        (6, 3, "2023-05-01", 0.2, "USD", "DONE"),
+    ])
+    fct = ords.clean_orders(orders, rates_df(spark, []))
+    dim = cust.clean_customers(customers_df(spark, [
+        (1, "A", None, None, "2023-01-01"), (2, "B", None, None, "2023-01-01"), (3, "C", None, None, "2023-01-01"),
+    ]))
+    got = {r["customer_id"]: r["lifetime_value_usd"] for r in rep.clv_report(dim, fct).collect()}
+    assert got[1] == inf and got[2] == 1e35 + 0.1 and got[3] == 0.3

@@ -9,10 +9,11 @@ from valuetrail.functions.dates import (
     parse_instant_strict,
 )
 from valuetrail.functions.money import (
-    as_double,
+    combine_sums,
     exact_sum,
     exact_sum_or_zero,
     fixed_sum,
+    overflow_sum,
     round_to_cents,
 )
 from valuetrail.functions.text import (
@@ -30,7 +31,7 @@ __all__ = [
     "BASE_CURRENCY",
     "DEFAULT_EMAIL",
     "UNICODE_WHITESPACE",
-    "as_double",
+    "combine_sums",
     "blank",
     "day_text",
     "exact_sum",
@@ -40,6 +41,7 @@ __all__ = [
     "leading_day",
     "month_text",
     "normalize_currency",
+    "overflow_sum",
     "parse_instant",
     "parse_instant_strict",
     "round_to_cents",

@@ -30,22 +30,44 @@ def round_to_cents(c: Column | str) -> Column:
     return F.coalesce(text.try_cast("double"), c)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum as fixed point (see SUM_TYPE) and return a double; NULLs skipped."""
-    return F.sum(_col(c).cast(SUM_TYPE)).cast("double")
+# Values at or beyond this magnitude (and NaN or infinity) do not fit the
+# fixed-point type; they are summed as doubles instead, so a single extreme
+# value can neither fail the query nor vanish from the total.
+FIXED_LIMIT = 1e31
 
 
-def exact_sum_or_zero(c: Column | str) -> Column:
-    """:func:`exact_sum`, but 0 when there is nothing to add."""
-    return F.coalesce(exact_sum(c), F.lit(0.0))
+def _in_fixed_range(c: Column) -> Column:
+    return F.abs(c) < F.lit(FIXED_LIMIT)
 
 
 def fixed_sum(c: Column | str) -> Column:
-    """Sum as fixed point and keep the decimal, for sums that are summed again."""
-    return F.sum(_col(c).cast(SUM_TYPE))
+    """Fixed-point sum of the in-range values (see FIXED_LIMIT); never fails.
+
+    Kept as a decimal so partial sums can be summed again exactly; pair it
+    with :func:`overflow_sum` and combine both with :func:`combine_sums`.
+    """
+    c = _col(c)
+    return F.sum(F.when(_in_fixed_range(c), c).cast(SUM_TYPE))
+
+
+def overflow_sum(c: Column | str) -> Column:
+    """Double sum of the values the fixed-point type cannot hold (NULL if none)."""
+    c = _col(c)
+    return F.sum(F.when(~_in_fixed_range(c), c))
+
+
+def combine_sums(fixed: Column | str, overflow: Column | str, zero_when_null: bool = False) -> Column:
+    """The total of a fixed-point part and a double part, as a double."""
+    f, o = _col(fixed).cast("double"), _col(overflow)
+    total = F.coalesce(f + o, f, o)
+    return F.coalesce(total, F.lit(0.0)) if zero_when_null else total
 
 
-def as_double(c: Column | str, zero_when_null: bool = False) -> Column:
-    """Turn a fixed-point total back into a double (optionally 0 for NULL)."""
-    value = _col(c).cast("double")
-    return F.coalesce(value, F.lit(0.0)) if zero_when_null else value
+def exact_sum(c: Column | str) -> Column:
+    """Sum as fixed point (see SUM_TYPE) and return a double; NULLs skipped."""
+    return combine_sums(fixed_sum(c), overflow_sum(c))
+
+
+def exact_sum_or_zero(c: Column | str) -> Column:
+    """:func:`exact_sum`, but 0 when there is nothing to add."""
+    return combine_sums(fixed_sum(c), overflow_sum(c), zero_when_null=True)

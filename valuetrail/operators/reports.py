@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuetrail.functions import (
-    as_double,
+    combine_sums,
     exact_sum,
     exact_sum_or_zero,
     fixed_sum,
     leading_day,
     month_text,
     normalize_currency,
+    overflow_sum,
 )
 from valuetrail.operators.ranking import ntile_of_position, with_global_position
 
@@ -41,7 +42,11 @@ def order_totals_by_customer(fct: DataFrame) -> DataFrame:
     return (
         fct.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("order_id").alias("_orders"), fixed_sum(_usd()).alias("_usd"))
+        .agg(
+            F.count("order_id").alias("_orders"),
+            fixed_sum(_usd()).alias("_usd"),
+            overflow_sum(_usd()).alias("_usd_big"),
+        )
     )
 
 
@@ -56,7 +61,7 @@ def customer_order_totals(dim: DataFrame, fct: DataFrame) -> DataFrame:
         "full_name",
         "signup_date",
         F.coalesce(F.col("_orders"), F.lit(0)).alias("total_orders_placed"),
-        as_double("_usd", zero_when_null=True).alias("lifetime_value_usd"),
+        combine_sums("_usd", "_usd_big", zero_when_null=True).alias("lifetime_value_usd"),
     )
 
 
@@ -160,7 +165,11 @@ def cohort_month_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
     per_customer_month = (
         fct.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", order_month().alias("order_month"))
-        .agg(F.count(F.lit(1)).alias("_orders"), fixed_sum(_usd()).alias("_usd"))
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            fixed_sum(_usd()).alias("_usd"),
+            overflow_sum(_usd()).alias("_usd_big"),
+        )
     )
     cohorts = dim.select("customer_id", cohort_of().alias("customer_cohort"))
     return (
@@ -169,7 +178,7 @@ def cohort_month_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
         .agg(
             F.sum("_orders").alias("orders"),
             F.count(F.lit(1)).alias("customers"),
-            as_double(F.sum("_usd"), zero_when_null=True).alias("usd_value"),
+            combine_sums(F.sum("_usd"), F.sum("_usd_big"), zero_when_null=True).alias("usd_value"),
         )
     )
 
@@ -256,7 +265,9 @@ def fx_match_breakdown(fct_with_case: DataFrame) -> DataFrame:
 
 def _orphan_totals(dim: DataFrame, fct: DataFrame) -> DataFrame:
     per_customer = fct.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), fixed_sum(_usd()).alias("_usd")
+        F.count(F.lit(1)).alias("orders"),
+        fixed_sum(_usd()).alias("_usd"),
+        overflow_sum(_usd()).alias("_usd_big"),
     )
     return per_customer.join(dim.select("customer_id"), "customer_id", "left_anti")
 
@@ -268,7 +279,7 @@ def orphan_order_revenue(dim: DataFrame, fct: DataFrame) -> DataFrame:
     sees one row per id however many orders a hot id holds.
     """
     return _orphan_totals(dim, fct).select(
-        "customer_id", "orders", as_double("_usd", zero_when_null=True).alias("usd_value")
+        "customer_id", "orders", combine_sums("_usd", "_usd_big", zero_when_null=True).alias("usd_value")
     )
 
 
@@ -279,7 +290,7 @@ def report_reconciliation(dim: DataFrame, fct: DataFrame, report: DataFrame) ->
     aggregate; each is a single-row global aggregate.
     """
     reported = report.agg(exact_sum_or_zero("lifetime_value_usd"))
-    orphan = _orphan_totals(dim, fct).agg(as_double(F.sum("_usd"), zero_when_null=True))
+    orphan = _orphan_totals(dim, fct).agg(combine_sums(F.sum("_usd"), F.sum("_usd_big"), zero_when_null=True))
     return fct.agg(
         F.count(F.lit(1)).alias("fct_rows"),
         exact_sum_or_zero(_usd()).alias("fct_usd"),

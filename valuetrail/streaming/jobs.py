@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from valuetrail.functions import blank, fixed_sum
+from valuetrail.functions import blank, combine_sums, fixed_sum, overflow_sum
 from valuetrail.operators.orders import clean_orders, rate_lookup
 from valuetrail.operators.quality import invalid_amount
 from valuetrail.operators.sizing import broadcast_if_small
@@ -127,12 +127,14 @@ def stream_customer_value(orders: DataFrame, rates: DataFrame, paths: StreamPath
     """Running order count and dollar value per customer id (NULL one group)."""
     facts = clean_orders(orders, rates, lookup=_static_lookup(rates))
     running = facts.groupBy("customer_id").agg(
-        F.count("order_id").alias("orders"), fixed_sum("usd_amount").alias("_usd")
+        F.count("order_id").alias("orders"),
+        fixed_sum("usd_amount").alias("_usd"),
+        overflow_sum("usd_amount").alias("_usd_big"),
     )
     _run_update_log(running, paths)
-    current = _latest_per_key(orders.sparkSession, paths.table, ["customer_id"], ["orders", "_usd"])
+    current = _latest_per_key(orders.sparkSession, paths.table, ["customer_id"], ["orders", "_usd", "_usd_big"])
     return current.select(
-        "customer_id", "orders", F.coalesce(F.col("_usd").cast("double"), F.lit(0.0)).alias("usd_value")
+        "customer_id", "orders", combine_sums("_usd", "_usd_big", zero_when_null=True).alias("usd_value")
     )
 
 
@@ -142,16 +144,17 @@ def stream_daily_revenue(orders: DataFrame, rates: DataFrame, paths: StreamPaths
     running = facts.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
         fixed_sum("usd_amount").alias("_usd"),
+        overflow_sum("usd_amount").alias("_usd_big"),
         F.count_if(F.col("usd_amount").isNull()).alias("unpriced_orders"),
     )
     _run_update_log(running, paths)
     current = _latest_per_key(
-        orders.sparkSession, paths.table, ["order_date"], ["orders", "_usd", "unpriced_orders"]
+        orders.sparkSession, paths.table, ["order_date"], ["orders", "_usd", "_usd_big", "unpriced_orders"]
     )
     return current.select(
         "order_date",
         "orders",
-        F.coalesce(F.col("_usd").cast("double"), F.lit(0.0)).alias("usd_value"),
+        combine_sums("_usd", "_usd_big", zero_when_null=True).alias("usd_value"),
         "unpriced_orders",
     )
 
