@@ -310,29 +310,81 @@ def dq_summary(
     return _summary_rows(counts, CHECKS + tuple(extra_checks)).orderBy("check_id")
 
 
+def _tagged(rows: DataFrame, check: Check) -> DataFrame:
+    """A check's result rows in the common violation layout."""
+    return rows.select(
+        F.lit(check.check_id).cast("int").alias("check_id"),
+        F.lit(check.dimension).alias("dimension"),
+        *[
+            (F.col(name) if name in rows.columns else F.lit(None)).cast(dtype).alias(name)
+            for name, dtype in VIOLATION_COLUMNS
+        ],
+    )
+
+
+# Columns each single-row check returns, as in its own result.
+ROW_CHECK_COLUMNS = {
+    2: ("customer_id", "full_name", "email"),
+    3: ("customer_id", "phone"),
+    4: ("customer_id", "full_name", "phone"),
+    5: ("order_id", "customer_id", "total_amount", "currency", "status"),
+    6: ("order_id", "customer_id", "order_date", "total_amount", "currency"),
+    7: ("order_id", "customer_id", "order_date", "total_amount"),
+    10: ("order_id", "customer_id", "order_date", "total_amount"),
+}
+
+
+def _row_check_pass(rows: DataFrame, conditions: dict[int, Column]) -> DataFrame:
+    """All single-row checks of one table in one pass over it.
+
+    Each row yields one output row per check it fails (``explode`` of the
+    failing check ids), so the table is scanned once however many checks
+    look at it; every check keeps only the columns it returns.
+    """
+    failing = F.array_compact(F.array(*[F.when(cond, F.lit(i)) for i, cond in conditions.items()]))
+    exploded = rows.select("*", F.explode(failing).alias("_check"))
+    dimension = F.lit(None).cast("string")
+    for check in CHECKS:
+        if check.check_id in conditions:
+            dimension = F.when(F.col("_check") == check.check_id, check.dimension).otherwise(dimension)
+    out = []
+    for name, dtype in VIOLATION_COLUMNS:
+        owners = [i for i in conditions if name in ROW_CHECK_COLUMNS[i]]
+        value = F.when(F.col("_check").isin(owners), F.col(name)) if owners and name in rows.columns else F.lit(None)
+        out.append(value.cast(dtype).alias(name))
+    return exploded.select(F.col("_check").cast("int").alias("check_id"), dimension.alias("dimension"), *out)
+
+
 def dq_violations(
     customers: DataFrame,
     orders: DataFrame,
     rates: DataFrame,
-    checks: tuple[Check, ...] = CHECKS,
+    extra_checks: tuple[Check, ...] = (),
 ) -> DataFrame:
     """Every row any check returns, tagged with check_id and dimension.
 
-    Columns a check does not return are NULL; values stay raw.
+    Columns a check does not return are NULL; values stay raw.  Checks 2-4
+    share one pass over the customers and checks 5, 6, 7 and 10 one pass over
+    the orders (with the orphan flag attached without shuffling the orders);
+    checks 1, 8 and 9 aggregate and are added as their own parts, as are any
+    extra checks.
     """
-    parts = []
-    for check in checks:
-        rows = check.build(customers, orders, rates)
-        parts.append(
-            rows.select(
-                F.lit(check.check_id).cast("int").alias("check_id"),
-                F.lit(check.dimension).alias("dimension"),
-                *[
-                    (F.col(name) if name in rows.columns else F.lit(None)).cast(dtype).alias(name)
-                    for name, dtype in VIOLATION_COLUMNS
-                ],
-            )
-        )
+    by_id = {c.check_id: c for c in CHECKS}
+    customer_rows = _row_check_pass(
+        customers, {2: blank("email"), 3: bad_phone(), 4: blank("phone")}
+    )
+    order_rows = _row_check_pass(
+        with_orphan_flag(orders, customers),
+        {5: invalid_amount(), 6: blank("currency"), 7: F.col("_orphan"), 10: blank("order_date")},
+    )
+    parts = [
+        _tagged(dq_duplicate_customers(customers), by_id[1]),
+        customer_rows,
+        order_rows,
+        _tagged(dq_missing_rate(orders, rates), by_id[8]),
+        _tagged(dq_uncovered_currencies(orders, rates), by_id[9]),
+        *[_tagged(c.build(customers, orders, rates), c) for c in extra_checks],
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

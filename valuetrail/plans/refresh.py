@@ -4,8 +4,8 @@
 validates every signup date before the first write, then replaces
 ``dim_customers`` and ``fct_orders``.  Each write is one distributed job; a
 rerun over the same inputs rebuilds both tables completely, which is also how
-a failed or stopped run is recovered.  Row counts are observed during the very
-reads and writes of the refresh (``DataFrame.observe``), not by extra scans.
+a failed or stopped run is recovered.  The row-count report observes the
+refresh's own reads and writes (``DataFrame.observe``) instead of extra scans.
 """
 
 from __future__ import annotations
@@ -41,11 +41,11 @@ class UnreadableSignupDateError(ValueError):
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """What a refresh read, produced and wrote."""
+    """Where a refresh wrote, and what it read and produced (observed counts)."""
 
     dim_location: str
     fct_location: str
-    counts: list[tuple[str, str, int]]  # (stage, table_name, rows)
+    observed: list[tuple[str, str, int]]  # (stage, table_name, rows)
 
 
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -71,40 +71,61 @@ def run_refresh(
     source_dir: str,
     output_root: str,
     fmt: str = "parquet",
+    observe: bool = False,
 ) -> RefreshResult:
-    """Read, validate, clean and replace both tables; return observed counts."""
+    """Read, validate, clean and replace both tables.
+
+    With ``observe`` the rows read and produced are counted while the writes
+    run (``DataFrame.observe``); otherwise no counters are attached.
+    """
     customers = read_source(spark, "raw_customers", source_location(source_dir, "raw_customers", fmt), fmt)
     orders = read_source(spark, "raw_orders", source_location(source_dir, "raw_orders", fmt), fmt)
     rates = read_source(spark, "exchange_rates", source_location(source_dir, "exchange_rates", fmt), fmt)
     assert_signup_dates_readable(customers)
 
+    dim_location = table_location(output_root, DIM_TABLE)
+    fct_location = table_location(output_root, FCT_TABLE)
+    if not observe:
+        dim, fct = dim_fct_for_write(customers, orders, rates)
+        write_table(dim, dim_location)
+        write_table(fct, fct_location)
+        return RefreshResult(dim_location, fct_location, [])
+
     customers_in, obs_c = _counted(customers, "extract_customers")
     orders_in, obs_o = _counted(orders, "extract_orders")
     rates_in, obs_r = _counted(rates, "extract_exchange_rates")
     dim, fct = dim_fct_for_write(customers_in, orders_in, rates_in)
     dim_out, obs_dim = _counted(dim, "transform_customers")
     fct_out, obs_fct = _counted(fct, "transform_orders")
-
-    dim_location = table_location(output_root, DIM_TABLE)
-    fct_location = table_location(output_root, FCT_TABLE)
     write_table(dim_out, dim_location)
     write_table(fct_out, fct_location)
-    loaded_dim = read_table(spark, dim_location).count()
-    loaded_fct = read_table(spark, fct_location).count()
 
     def rows(obs: Observation) -> int:
         return int(obs.get.get("rows", 0))
 
-    counts = [
+    observed = [
         ("extract", "customers", rows(obs_c)),
         ("extract", "orders", rows(obs_o)),
         ("extract", "exchange_rates", rows(obs_r)),
         ("transform", "customers", rows(obs_dim)),
         ("transform", "orders", rows(obs_fct)),
-        ("load", DIM_TABLE, loaded_dim),
-        ("load", FCT_TABLE, loaded_fct),
     ]
-    return RefreshResult(dim_location, fct_location, counts)
+    return RefreshResult(dim_location, fct_location, observed)
+
+
+def load_counts(spark: SparkSession, result: RefreshResult) -> DataFrame:
+    """Rows in each written table, counted from the written files.
+
+    Reading back, rather than trusting in-flight counters, keeps the numbers
+    right even when lost executors made Spark redo part of the work.
+    """
+    parts = [
+        read_table(spark, location).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name, location in ((DIM_TABLE, result.dim_location), (FCT_TABLE, result.fct_location))
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 COUNT_SCHEMA = StructType(
@@ -113,23 +134,20 @@ COUNT_SCHEMA = StructType(
 
 
 def etl_refresh(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
-    """Run the refresh; one row per written table with the rows written.
-
-    The counts are read back from the written tables' own metadata, so the
-    result stays correct even if an executor was lost and work was retried.
-    """
-    result = run_refresh(spark, source_dir, output_root)
-    dim = read_table(spark, result.dim_location).agg(F.count(F.lit(1)).alias("row_count"))
-    fct = read_table(spark, result.fct_location).agg(F.count(F.lit(1)).alias("row_count"))
-    return dim.select(F.lit(DIM_TABLE).alias("table_name"), "row_count").unionByName(
-        fct.select(F.lit(FCT_TABLE).alias("table_name"), "row_count")
-    )
+    """Run the refresh; one row per written table with the rows written."""
+    return load_counts(spark, run_refresh(spark, source_dir, output_root))
 
 
 def etl_row_counts(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
-    """Run the refresh and report the rows each stage read, produced and wrote."""
-    result = run_refresh(spark, source_dir, output_root)
-    return spark.createDataFrame(result.counts, COUNT_SCHEMA)
+    """Run the refresh and report the rows each stage read, produced and wrote.
+
+    Extract and transform counts are observed on the refresh's own reads and
+    writes; load counts come from the written tables.
+    """
+    result = run_refresh(spark, source_dir, output_root, observe=True)
+    observed = spark.createDataFrame(result.observed, COUNT_SCHEMA)
+    loaded = load_counts(spark, result).select(F.lit("load").alias("stage"), "table_name", "row_count")
+    return observed.unionByName(loaded)
 
 
 def publish_clv_report(spark: SparkSession, output_root: str) -> DataFrame:
@@ -150,8 +168,8 @@ def sink_table(df: DataFrame, location: str) -> DataFrame:
 def export_clean_csv(dim: DataFrame, fct: DataFrame, output_root: str) -> DataFrame:
     """Write both cleaned tables as CSV with a header and read them back.
 
-    The CSV options keep text lossless (see ``CSV_OPTIONS``): NULL is an
-    unquoted empty field, empty text a quoted one, surrounding spaces stay.
+    The CSV options keep text lossless (see ``CSV_OPTIONS``): NULL is written
+    as ``\\N``, empty text as a quoted empty field, surrounding spaces stay.
     Returns one row per folder with the rows read back.
     """
     spark = dim.sparkSession
@@ -169,9 +187,6 @@ def export_clean_csv(dim: DataFrame, fct: DataFrame, output_root: str) -> DataFr
     return parts[0].unionByName(parts[1])
 
 
-VALIDATION_SCHEMA = "table_name string, column_name string, present boolean, data_type string, null_count bigint"
-
-
 def _raw_source(spark: SparkSession, name: str, location: str, fmt: str) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
