@@ -168,3 +168,38 @@ def test_extreme_amounts_do_not_fail_sums(spark):
     ]))
     got = {r["customer_id"]: r["lifetime_value_usd"] for r in rep.clv_report(dim, fct).collect()}
     assert got[1] == inf and got[2] == 1e35 + 0.1 and got[3] == 0.3
+
+
+def test_no_rate_exposure_uses_latest_earlier_quote(spark):
+    rates = rates_df(spark, [
+        ("EUR", 1.10, "2023-05-01"),
+        ("EUR", 1.20, "2023-05-03"),
+        ("EUR", None, "2023-05-04"),
+        ("GBP", 1.25, "2023/05/01"),
+    ])
+    orders = orders_df(spark, [
+        (1, 1, "2023-05-02", 100.0, "EUR", "DONE"),  # no quote that day: 1.10 from the day before
+        (2, 1, "2023-05-05", 10.0, " eur ", "DONE"),  # NULL quote skipped: 1.20
+        (3, 1, "2023-04-30", 50.0, "EUR", "DONE"),  # nothing earlier
+        (4, 1, "2023-05-01", 70.0, "EUR", "DONE"),  # same-day quote: converted, not exposed
+        (5, 1, "2023-05-02", 40.0, "GBP", "DONE"),  # the only GBP quote has an unreadable day
+        (6, 1, None, 30.0, "EUR", "DONE"),  # no order day
+    ])
+    got = {r["currency_norm"]: tuple(r)[1:] for r in ords.no_rate_exposure(orders, rates).collect()}
+    assert got["EUR"] == (4, 190.0, 110.0 + 12.0, 2)
+    assert got["GBP"] == (1, 40.0, 0.0, 1)
+
+
+def test_monthly_retention_counts_distinct_customers(spark):
+    dim = cust.clean_customers(customers_df(spark, [
+        (1, "A", None, None, "2023-01-10"), (2, "B", None, None, "2023-01-20"), (3, "C", None, None, None),
+    ]))
+    fct = ords.clean_orders(orders_df(spark, [
+        (1, 1, "2023-01-15", 10.0, "USD", "DONE"),
+        (2, 1, "2023-01-16", 10.0, "USD", "DONE"),
+        (3, 2, "2023-03-01", 10.0, "USD", "DONE"),
+        (4, 3, "2023-03-01", 10.0, "USD", "DONE"),
+        (5, 1, "not a day", 10.0, "USD", "DONE"),
+    ]), rates_df(spark, []))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in rep.customer_monthly_retention(dim, fct).collect()}
+    assert got == {("2023-01", 0): (2, 1, 0.5), ("2023-01", 2): (2, 1, 0.5)}

@@ -296,6 +296,15 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.report_reconciliation(dim, fct, rep.clv_report(dim, fct))
 
 
+def customer_monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, source_dir)
+    return rep.customer_monthly_retention(dim, fct)
+
+
+def no_rate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ords.no_rate_exposure(read_orders(spark, source_dir), read_rates(spark, source_dir))
+
+
 # ------------------------------------------------------------------ tables
 
 

@@ -373,3 +373,30 @@ REPORT_RECONCILIATION = _CLEAN + f"""SELECT
     (SELECT {_xsum0('usd_amount')} FROM fct WHERE customer_id IS NULL
         OR customer_id NOT IN (SELECT customer_id FROM dim WHERE customer_id IS NOT NULL)) AS orphan_usd,
     (SELECT count(*) FROM fct WHERE usd_amount IS NULL) AS null_usd_rows"""
+CUSTOMER_MONTHLY_RETENTION = _CLEAN.rstrip() + f""",
+months AS (SELECT DISTINCT customer_id, date_trunc('month', {_leading_day('order_date')}) AS m FROM fct
+           WHERE customer_id IS NOT NULL AND ({_leading_day('order_date')}) IS NOT NULL),
+cohorts AS (SELECT customer_id, date_trunc('month', {_leading_day('signup_date')}) AS c FROM dim
+            WHERE ({_leading_day('signup_date')}) IS NOT NULL),
+sizes AS (SELECT c, count(*) AS n FROM cohorts GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS customer_cohort, CAST(datediff('month', c, m) AS INTEGER) AS months_since_signup,
+       n AS cohort_customers, count(*) AS active_customers, count(*) / n AS retention_rate
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (c)
+GROUP BY c, datediff('month', c, m), n"""
+NO_RATE_EXPOSURE = f"""WITH {_LOOKUP},
+{_PRICED},
+missed AS (
+    SELECT cur_norm AS currency, {_leading_day('order_date')} AS day, total_amount FROM priced
+    WHERE {_VALID} AND ({_FX_CASE}) = 'no_rate'),
+quotes AS (
+    SELECT currency, {_leading_day('date')} AS day, min(rate_to_usd) AS q FROM exchange_rates
+    WHERE currency IS NOT NULL AND rate_to_usd IS NOT NULL AND NOT isnan(rate_to_usd)
+      AND ({_leading_day('date')}) IS NOT NULL
+    GROUP BY 1, 2),
+earlier AS (
+    SELECT k.currency, k.day,
+           (SELECT arg_max(x.q, x.day) FROM quotes x WHERE x.currency = k.currency AND x.day <= k.day) AS r
+    FROM (SELECT DISTINCT currency, day FROM missed WHERE day IS NOT NULL) k)
+SELECT currency AS currency_norm, count(*) AS orders, {_xsum('total_amount')} AS passed_through_usd,
+       {_xsum0(_cents('total_amount * r'))} AS asof_usd_value, count_if(r IS NULL) AS unestimated_orders
+FROM missed LEFT JOIN earlier USING (currency, day) GROUP BY currency"""

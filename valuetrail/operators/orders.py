@@ -9,10 +9,17 @@ orders then never shuffle for conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuetrail.functions import BASE_CURRENCY, normalize_currency, round_to_cents
+from valuetrail.functions import (
+    BASE_CURRENCY,
+    exact_sum,
+    exact_sum_or_zero,
+    leading_day,
+    normalize_currency,
+    round_to_cents,
+)
 from valuetrail.operators.sizing import broadcast_if_small
 from valuetrail.sources.schemas import ORDER_COLUMNS
 
@@ -162,3 +169,55 @@ def cents_rounding(orders: DataFrame) -> DataFrame:
     return orders.where(_amount().isNotNull() & ~F.isnan(_amount())).select(
         "order_id", "total_amount", round_to_cents(_amount()).alias("amount_cents")
     )
+
+
+def _asof_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each (currency, day) key, the latest non-NULL quote on or before it.
+
+    Keys and quote days are merged into one table per currency and ordered
+    by day; the last quote seen is carried forward.  The table holds distinct
+    days only, so each currency's partition is bounded by the calendar, not by
+    the number of orders.  Among several quotes of one day the smallest rate
+    is used, as in the same-day lookup.
+    """
+    quotes = (
+        rates.where(F.col("currency").isNotNull() & F.col("rate_to_usd").isNotNull() & ~F.isnan("rate_to_usd"))
+        .select("currency", leading_day("date").alias("_day"), "rate_to_usd")
+        .where(F.col("_day").isNotNull())
+        .groupBy("currency", "_day")
+        .agg(F.min("rate_to_usd").alias("_quote"))
+    )
+    merged = quotes.select("currency", "_day", "_quote", F.lit(0).alias("_is_key")).unionByName(
+        keys.select("currency", "_day", F.lit(None).cast("double").alias("_quote"), F.lit(1).alias("_is_key"))
+    )
+    w = Window.partitionBy("currency").orderBy("_day", "_is_key").rowsBetween(Window.unboundedPreceding, 0)
+    carried = merged.withColumn("_asof_rate", F.last("_quote", ignorenulls=True).over(w))
+    return carried.where(F.col("_is_key") == 1).select("currency", "_day", "_asof_rate").distinct()
+
+
+def no_rate_exposure(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Revenue passed through unconverted because no quote exists that day.
+
+    One row per normalised currency with such orders: orders, passed_through_usd
+    (their amounts, which the fact table counts as dollars), asof_usd_value
+    (the same orders converted at the latest earlier quote, rounded to cents)
+    and unestimated_orders (no earlier quote, or no valid order day).
+    """
+    missed = (
+        attach_rates(filter_valid_orders(orders), rates)
+        .where(fx_case() == "no_rate")
+        .select(
+            F.col("_currency_norm").alias("currency"),
+            leading_day("order_date").alias("_day"),
+            "total_amount",
+        )
+    )
+    keys = missed.where(F.col("_day").isNotNull()).select("currency", "_day").distinct()
+    asof = broadcast_if_small(_asof_rates(keys, rates))
+    priced = missed.join(asof, ["currency", "_day"], "left")
+    return priced.groupBy(F.col("currency").alias("currency_norm")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        exact_sum("total_amount").alias("passed_through_usd"),
+        exact_sum_or_zero(round_to_cents(F.col("total_amount") * F.col("_asof_rate"))).alias("asof_usd_value"),
+        F.count_if(F.col("_asof_rate").isNull()).alias("unestimated_orders"),
+    )

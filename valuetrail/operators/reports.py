@@ -302,3 +302,42 @@ def report_reconciliation(dim: DataFrame, fct: DataFrame, report: DataFrame) ->
         orphan.scalar().alias("orphan_usd"),
         "null_usd_rows",
     )
+
+
+def customer_monthly_retention(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Share of each signup cohort ordering in each month after signup.
+
+    One row per (customer_cohort, months_since_signup) with at least one
+    ordering customer: cohort_customers (dimension customers of the cohort),
+    active_customers (distinct cohort customers with a dated order that month)
+    and retention_rate.  Months count from the signup month (0 = same month;
+    an order dated before signup gives a negative number).  Customers without
+    a signup day and orders without a valid day are left out.
+
+    Orders are first reduced to distinct (customer, month) pairs, a partially
+    aggregated set, before meeting the dimension; cohort sizes are one row per
+    cohort.
+    """
+    months = (
+        fct.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc(leading_day("order_date"), "month").alias("_month"))
+        .where(F.col("_month").isNotNull())
+        .distinct()
+    )
+    cohorts = dim.select("customer_id", F.trunc(leading_day("signup_date"), "month").alias("_cohort")).where(
+        F.col("_cohort").isNotNull()
+    )
+    sizes = cohorts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (
+        months.join(cohorts, "customer_id", "inner")
+        .withColumn("months_since_signup", F.months_between("_month", "_cohort").cast("int"))
+        .groupBy("_cohort", "months_since_signup")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return active.join(sizes, "_cohort").select(
+        F.date_format("_cohort", "yyyy-MM").alias("customer_cohort"),
+        "months_since_signup",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    )
