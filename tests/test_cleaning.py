@@ -203,3 +203,23 @@ def test_monthly_retention_counts_distinct_customers(spark):
     ]), rates_df(spark, []))
     got = {(r[0], r[1]): tuple(r)[2:] for r in rep.customer_monthly_retention(dim, fct).collect()}
     assert got == {("2023-01", 0): (2, 1, 0.5), ("2023-01", 2): (2, 1, 0.5)}
+
+
+def test_customer_versions_hot_id_matches_brute_force(spark):
+    # Made-up rows: id 7 holds most versions, with distinct, repeated and
+    # missing instants, so its pairs span several range partitions.
+    rows = [(7, f"n{i}", None, None, f"2021-01-{1 + i % 28:02d} {i % 24:02d}:00:00") for i in range(400)]
+    rows += [(7, "blank", None, None, None), (7, "empty", None, None, "")]
+    rows += [(i, "x", None, None, "2020-05-05") for i in range(1, 6)] + [(None, "nil", None, None, "2020-01-01")]
+    df = spark.createDataFrame(rows, RAW_CUSTOMERS).repartition(5)
+    got = {
+        (r["customer_id"], r["full_name"], r["signup_date"]): (r["versions"], r["recency_rank"])
+        for r in cust.customer_versions(df).collect()
+    }
+    assert len(got) == len(rows)
+    for cid, name, _, _, text in rows:
+        group = [t for c, _, _, _, t in rows if c == cid]
+        instants = {t for t in group if t}
+        later = 0 if not text else sum(1 for t in instants if t > text)
+        expected_rank = 1 + (len(instants) if not text else later)
+        assert got[(cid, name, text)] == (len(group), expected_rank)

@@ -21,6 +21,7 @@ from valuetrail.functions import (
     standardize_email,
     standardize_phone,
 )
+from valuetrail.operators.ranking import with_global_position
 from valuetrail.sources.schemas import CUSTOMER_COLUMNS
 
 TS = "_signup_ts"
@@ -96,16 +97,28 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     recency_rank is 1 plus the number of distinct instants of the id later
     than the row's; undated rows share the last rank.  The rank is computed on
     the distinct (id, instant) pairs, a partially aggregated and much smaller
-    set than the rows, and joined back on both keys (NULL-safe).
+    set than the rows.  Those pairs are numbered by one range-partitioned sort
+    on (id, instant descending), not a window per id, so an id with a great
+    many instants is spread over several tasks; an id's rank is its pair's
+    number minus the first number of the id.  Ranks join back on both keys
+    (NULL-safe).
     """
     rows = with_signup_instant(customers)
     instants = rows.groupBy("customer_id", TS).agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy("customer_id")
-    ranked = instants.select(
+    placed = with_global_position(
+        instants, [F.col("customer_id").asc_nulls_first(), F.col(TS).desc_nulls_last()], "_pos"
+    )
+    per_id = placed.groupBy("customer_id").agg(
+        F.min("_pos").alias("_first"), F.sum("_rows").alias("versions")
+    )
+    ranked = placed.join(
+        per_id.withColumnRenamed("customer_id", "_id"),
+        F.col("customer_id").eqNullSafe(F.col("_id")),
+    ).select(
         F.col("customer_id").alias("_cid"),
         F.col(TS).alias("_ts"),
-        F.sum("_rows").over(w).alias("versions"),
-        F.dense_rank().over(w.orderBy(F.col(TS).desc_nulls_last())).cast("int").alias("recency_rank"),
+        "versions",
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("recency_rank"),
     )
     joined = rows.join(
         ranked,
