@@ -55,3 +55,20 @@ def test_orphan_check_keeps_orders_in_place(spark):
     scans = [line for line in plan.splitlines() if "FileScan parquet [order_id" in line]
     assert scans
     assert "Exchange hashpartitioning(customer_id" not in plan.split("BroadcastExchange")[0]
+
+
+def test_merge_copies_untouched_customers_without_shuffle(spark, out_dir):
+    from pyspark.sql import functions as F
+
+    from valuetrail.functions import DEFAULT_EMAIL
+    from valuetrail.operators.customers import latest_first
+    from valuetrail.plans import incremental as inc
+
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/raw_customers.parquet")
+    inc.merge_customers(spark, raw, out_dir, 0)
+    incoming = inc._standardized_versions(raw.limit(10), DEFAULT_EMAIL)
+    order = latest_first(F.col("full_name").asc_nulls_last(), F.col("email").asc(), F.col("phone").asc_nulls_last())
+    plan = plan_text(inc.merged_customers(spark, incoming, out_dir, 1, order), "simple")
+    untouched = plan.split("+- Project")[0]
+    assert "LeftAnti, BuildRight" in untouched
+    assert "Exchange hashpartitioning" not in untouched

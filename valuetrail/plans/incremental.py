@@ -9,7 +9,8 @@ version they were told is complete.
 
 * ``merge_customers`` keeps, per customer id, the version with the latest
   signup instant seen so far (an undated version never replaces a dated one),
-  standardized as in the full dimension build.  The instant is stored beside
+  standardized as in the full dimension build.  Only the ids a batch carries
+  are ranked again; every other stored row is copied as it is.  The instant is stored beside
   the public columns (``_signup_ts``) so later batches compare instants, not
   day texts.
 * ``upsert_orders`` lets newly arrived raw orders supersede every stored row
@@ -19,12 +20,13 @@ version they were told is complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuetrail.functions import DEFAULT_EMAIL, day_text, standardize_email, standardize_phone
 from valuetrail.operators.customers import TS, keep_first_per_customer, latest_first, with_signup_instant
 from valuetrail.operators.orders import clean_orders
+from valuetrail.operators.sizing import broadcast_if_small
 from valuetrail.sources.schemas import CUSTOMER_COLUMNS, FACT_COLUMNS
 from valuetrail.sources.sinks import nan_to_null, read_table, write_table
 
@@ -63,12 +65,31 @@ def merge_customers(
     equals a full rebuild over all rows seen so far.
     """
     incoming = _standardized_versions(batch, default_email)
-    if version > 0:
-        incoming = read_version(spark, root, version - 1).select(*incoming.columns).unionByName(incoming)
     order = latest_first(
         F.col("full_name").asc_nulls_last(), F.col("email").asc(), F.col("phone").asc_nulls_last()
     )
-    write_table(keep_first_per_customer(incoming, order), version_location(root, version))
+    location = version_location(root, version)
+    write_table(merged_customers(spark, incoming, root, version, order), location)
+
+
+def merged_customers(
+    spark: SparkSession, incoming: DataFrame, root: str, version: int, order: list[Column]
+) -> DataFrame:
+    """Version ``version`` of the merged table: stored version ``version - 1``
+    with the standardized ``incoming`` rows contesting their ids."""
+    if version == 0:
+        return keep_first_per_customer(incoming, order)
+    previous = read_version(spark, root, version - 1).select(*incoming.columns)
+    # Only ids the batch carries can change.  Their ids are usually few and
+    # are then broadcast, so the stored rows of every other id are copied
+    # through without a shuffle; only the contested ids are ranked again.
+    touched = broadcast_if_small(
+        incoming.select(F.col("customer_id").alias("_id")).distinct()
+    )
+    same_id = F.col("customer_id").eqNullSafe(F.col("_id"))
+    untouched = previous.join(touched, same_id, "left_anti")
+    contested = previous.join(touched, same_id, "left_semi").unionByName(incoming)
+    return untouched.unionByName(keep_first_per_customer(contested, order))
 
 
 def dimension_view(stored: DataFrame) -> DataFrame:
@@ -89,7 +110,11 @@ def upsert_orders(
         write_table(cleaned, version_location(root, version))
         return
     current = read_version(spark, root, version - 1).select(*FACT_COLUMNS)
-    superseded = arrived.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    # The arrived ids are broadcast when a count proves them few, so the
+    # stored rows are filtered where they lie instead of being shuffled.
+    superseded = broadcast_if_small(
+        arrived.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    )
     kept = current.join(superseded, "order_id", "left_anti").select(*FACT_COLUMNS)
     write_table(kept.unionByName(cleaned), version_location(root, version))
 
