@@ -223,3 +223,13 @@ def test_customer_versions_hot_id_matches_brute_force(spark):
         later = 0 if not text else sum(1 for t in instants if t > text)
         expected_rank = 1 + (len(instants) if not text else later)
         assert got[(cid, name, text)] == (len(group), expected_rank)
+
+
+def test_shared_rank_scores_give_ties_one_score(spark):
+    values = [(1, 10), (2, 10), (3, 20), (4, 30), (5, 30), (6, 30), (7, 40), (8, 50), (9, 60), (10, 70)]
+    measures = spark.createDataFrame(values, "customer_id bigint, frequency bigint").repartition(3)
+    got = {r["customer_id"]: r["f_score"] for r in rep.shared_rank_scores(measures, "frequency", True, "f_score").collect()}
+    for cid, v in values:
+        rank = 1 + sum(1 for _, w in values if w < v)
+        assert got[cid] == 1 + (5 * (rank - 1)) // len(values)
+    assert got[4] == got[5] == got[6]

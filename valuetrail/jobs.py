@@ -301,6 +301,11 @@ def customer_monthly_retention(spark: SparkSession, source_dir: str) -> DataFram
     return rep.customer_monthly_retention(dim, fct)
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, source_dir)
+    return rep.customer_rfm_scores(dim, fct)
+
+
 def no_rate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     return ords.no_rate_exposure(read_orders(spark, source_dir), read_rates(spark, source_dir))
 

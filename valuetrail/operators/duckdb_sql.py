@@ -400,3 +400,21 @@ earlier AS (
 SELECT currency AS currency_norm, count(*) AS orders, {_xsum('total_amount')} AS passed_through_usd,
        {_xsum0(_cents('total_amount * r'))} AS asof_usd_value, count_if(r IS NULL) AS unestimated_orders
 FROM missed LEFT JOIN earlier USING (currency, day) GROUP BY currency"""
+CUSTOMER_RFM_SCORES = _CLEAN.rstrip() + f""",
+dated AS (SELECT customer_id, {_leading_day('order_date')} AS day, usd_amount FROM fct
+          WHERE customer_id IS NOT NULL AND ({_leading_day('order_date')}) IS NOT NULL
+            AND customer_id IN (SELECT customer_id FROM dim WHERE customer_id IS NOT NULL)),
+measures AS (
+    SELECT customer_id,
+           datediff('day', max(day), (SELECT max({_leading_day('order_date')}) FROM fct)) AS recency_days,
+           count(*) AS frequency, {_xsum0('usd_amount')} AS monetary_usd
+    FROM dated GROUP BY customer_id),
+scored AS (
+    SELECT *,
+           CAST((5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // count(*) OVER () + 1 AS INTEGER) AS r_score,
+           CAST((5 * (rank() OVER (ORDER BY frequency) - 1)) // count(*) OVER () + 1 AS INTEGER) AS f_score,
+           CAST((5 * (rank() OVER (ORDER BY monetary_usd) - 1)) // count(*) OVER () + 1 AS INTEGER) AS m_score
+    FROM measures)
+SELECT customer_id, recency_days, frequency, monetary_usd, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell
+FROM scored"""

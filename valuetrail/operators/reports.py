@@ -23,6 +23,7 @@ from valuetrail.functions import (
     overflow_sum,
 )
 from valuetrail.operators.ranking import ntile_of_position, with_global_position
+from valuetrail.session import checkpoint_root
 
 def _usd() -> Column:
     return F.col("usd_amount")
@@ -341,3 +342,79 @@ def customer_monthly_retention(dim: DataFrame, fct: DataFrame) -> DataFrame:
         "active_customers",
         (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
     )
+
+
+RFM_BUCKETS = 5
+
+
+def shared_rank_scores(
+    measures: DataFrame, value: str, ascending: bool, name: str, buckets: int = RFM_BUCKETS
+) -> DataFrame:
+    """customer_id and a 1..``buckets`` score from the rank of ``value``.
+
+    The score is ``1 + floor(buckets * (rank - 1) / customers)``, where rank is
+    1 plus the number of customers ordered strictly before (``ascending`` or
+    descending value), so tied values share a score.  Ranks come from exact
+    global positions (a range-partitioned sort) and the smallest position of
+    each value, never from a window over the whole table.
+    """
+    direction = F.col(value).asc() if ascending else F.col(value).desc()
+    placed = with_global_position(
+        measures.select("customer_id", value), [direction, F.col("customer_id").asc()], "_pos"
+    )
+    firsts = placed.groupBy(value).agg(F.min("_pos").alias("_rank"))
+    return placed.join(firsts, value).select(
+        "customer_id",
+        (F.floor(F.lit(buckets) * (F.col("_rank") - 1) / F.col("_total")) + 1).cast("int").alias(name),
+    )
+
+
+def customer_rfm_scores(dim: DataFrame, fct: DataFrame, buckets: int = RFM_BUCKETS) -> DataFrame:
+    """Recency, frequency and monetary value with 1..5 scores per buying customer.
+
+    One row per dimension customer with at least one order of readable day:
+    recency_days (days from the customer's last order day to the latest order
+    day of the fact table), frequency (those dated orders) and monetary_usd
+    (their dollar sum, 0 when none is priced).  r_score is 5 for the most
+    recent fifth and 1 for the least recent; f_score and m_score are 5 for the
+    highest.  Tied measures share a score; rfm_cell joins the three digits.
+
+    Orders are aggregated per customer (partially, before the shuffle) and the
+    latest day enters as a scalar subquery.  The per-customer measures are
+    checkpointed once, so the three rankings read them instead of the orders.
+    """
+    dated = (
+        fct.where(F.col("customer_id").isNotNull())
+        .withColumn("_day", leading_day("order_date"))
+        .where(F.col("_day").isNotNull())
+    )
+    latest = fct.agg(F.max(leading_day("order_date"))).scalar()
+    per = dated.groupBy("customer_id").agg(
+        F.max("_day").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        fixed_sum(_usd()).alias("_usd"),
+        overflow_sum(_usd()).alias("_usd_big"),
+    )
+    measures = per.join(dim.select("customer_id"), "customer_id", "left_semi").select(
+        "customer_id",
+        F.datediff(latest, "_last").alias("recency_days"),
+        "frequency",
+        combine_sums("_usd", "_usd_big", zero_when_null=True).alias("monetary_usd"),
+    )
+    checkpoint_root(measures.sparkSession)
+    measures = measures.checkpoint(eager=True)
+    scored = (
+        measures.join(shared_rank_scores(measures, "recency_days", False, "r_score", buckets), "customer_id")
+        .join(shared_rank_scores(measures, "frequency", True, "f_score", buckets), "customer_id")
+        .join(shared_rank_scores(measures, "monetary_usd", True, "m_score", buckets), "customer_id")
+    )
+    return scored.select(
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary_usd",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat_ws("", "r_score", "f_score", "m_score").alias("rfm_cell"),
+    )
