@@ -3,11 +3,7 @@
 Links come from shared standardized contact values.  Linking every pair of
 ids that share a value would emit a quadratic number of edges for a popular
 value, so each id is linked only to the smallest id holding the same value
-(a star per value).  Connected components then follow from iterated minimum
-label propagation with pointer jumping: each round every node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Rounds are distributed joins and aggregations, and the labels are
-checkpointed each round so the lineage never grows.
+(a star per value); the identities are the connected components.
 """
 
 from __future__ import annotations
@@ -16,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuetrail.functions import DEFAULT_EMAIL, standardize_email, standardize_phone
-from valuetrail.session import checkpoint_root
-
-MAX_ROUNDS = 64
+from valuetrail.operators.components import component_roots
 
 
 def contact_links(customers: DataFrame, default_email: str = DEFAULT_EMAIL) -> DataFrame:
@@ -42,46 +36,15 @@ def contact_links(customers: DataFrame, default_email: str = DEFAULT_EMAIL) -> D
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node (column ``node``) with the smallest node of its component.
-
-    ``edges`` has ``src`` and ``dst``; links are taken in both directions.
-    """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        taken = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        jumped = (
-            taken.alias("a")
-            .join(taken.alias("b"), F.col("a.label") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.least("a.label", "b.label").alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def customer_identity_clusters(customers: DataFrame, default_email: str = DEFAULT_EMAIL) -> DataFrame:
     """customer_id, cluster_id (smallest id of its identity) and cluster_size."""
     nodes = customers.where(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").alias("node")
     ).distinct()
-    labels = connected_components(nodes, contact_links(customers, default_email))
+    roots = component_roots(contact_links(customers, default_email))
+    labels = nodes.join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from
 # measured sizes (broadcast only what really is small), coalesces tiny shuffle
@@ -63,6 +63,36 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/valuetrail/{purpose}/{uuid.uuid4().hex}"
 
 
+class StagedTables:
+    """Intermediate tables of one run, kept as Parquet in the shared checkpoint folder.
+
+    Writing a table and reading it back cuts its lineage like a checkpoint,
+    survives the loss of an executor, and also resets the planner's size
+    estimates, which otherwise multiply with every join of an iterative job.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._root = new_run_folder(spark, purpose)
+        self._made: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new folder and return the table read from it."""
+        path = f"{self._root}/{len(self._made)}"
+        df.write.parquet(path)
+        self._made.append(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop_all_but_last(self) -> None:
+        """Delete the folders written so far, except the newest one."""
+        jvm = self._spark.sparkContext._jvm
+        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+        for path in filter(None, self._made[:-1]):
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+        self._made = [*[""] * (len(self._made) - 1), self._made[-1]]
+
+
 def local_path(location: str) -> str:
     """Strip a ``file:`` scheme so a location can be compared as a path."""
     if location.startswith("file:"):
