@@ -43,14 +43,19 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._marks = {mark: self.encode(mark) for mark in ".,"}
 
     def encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
+        if word[-1:] in self._marks and word[-2:-1].isalpha():
+            # A token never holds both letters and punctuation.
+            ids = self[word[:-1]] + self._marks[word[-1]]
+        else:
+            ids = self.encode(" " + word)
+        if len(self) < CACHED_WORDS:  # frequent words come early and stay
+            self[word] = ids
         return ids
 
     def text_ids(self, text: str) -> bytes:
