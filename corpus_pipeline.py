@@ -15,8 +15,7 @@ from valuetrail.session import StagedTables
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality.judge_quality(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
-    return judged.where("kept").select("doc.*")
+    return quality.judge_quality(docs).where("kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

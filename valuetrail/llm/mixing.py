@@ -41,9 +41,9 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, tempe
     return weighted.select("source_key", (F.col("weight") / weight * total / F.col("chars")).alias("rate"))
 
 
-def source_key() -> Column:
+def source_key(source: str = "source") -> Column:
     """A join key that keeps a NULL source apart from every text."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+    return F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
 
 
 def poisson_steps(mean: Column) -> Column:
@@ -81,17 +81,19 @@ def mix_sources(
     )
 
     def draw(number: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64("doc_id", number, F.lit(seed)), 11) / float(1 << 53)
+        uniform = F.shiftrightunsigned(F.xxhash64("row.doc_id", number, F.lit(seed)), 11) / float(1 << 53)
         return F.size(F.filter("_steps", lambda step: step <= uniform))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda total, i: total + draw(i))
     columns = [c for c in docs.columns if c != "copy"]
     repeated = (
-        docs.join(steps, source_key() == F.col("_source"))
+        docs.select(F.struct("*").alias("row"))
+        .join(steps, source_key("row.source") == F.col("_source"))
         .withColumn("_copies", copies)
         .where(F.col("_copies") > 0)
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     )
     # Random partition and random order inside it: a global shuffle in one exchange.
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    place = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
+    mixed = repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in columns], "copy")

@@ -35,8 +35,8 @@ MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 
 
-def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``measures``, a struct of word, symbol, line and repetition counts.
+def with_text_counts(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns of ``docs`` in a struct) and ``measures``, a struct of word, symbol, line and repetition counts.
 
     A NULL text counts as empty.  Words are runs of anything but ASCII white
     space.  ``n_repeat_words`` counts the words inside three-word windows that
@@ -45,11 +45,12 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     for 20,000 words.  The struct passes through ``explode``, which keeps later
     filters on it from being pushed down and recomputing the arrays.
     """
-    source = F.coalesce(F.col(text), F.lit(""))
+    source = F.coalesce("row.text", F.lit(""))
     words = F.array_remove(F.split(source, SPACES, -1), "")
     lines = F.filter(F.split(source, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
-        docs.withColumn("_q", F.struct(words.alias("words"), lines.alias("lines")))
+        docs.select(F.struct("*").alias("row"))
+        .withColumn("_q", F.struct(words.alias("words"), lines.alias("lines")))
         .withColumn("_n", F.size("_q.words").cast("long"))
         .withColumn("_bits", F.length(F.bin("_n")))
         .withColumn(
@@ -83,7 +84,7 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                 F.size(F.array_intersect(F.transform("_q.words", F.lower), F.lit(STOP_WORDS))).alias("stop_words"),
             ))),
         )
-        .drop("_q", "_n", "_bits", "_windows", "_repeats")
+        .select("row", "measures")
     )
 
 
@@ -121,10 +122,14 @@ def judge_quality(
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     m = F.col("measures")
+    results = [*names, "base_failed", "kept"]
     failed = (m["n_words"] < min_words) | (m["n_repeat_words"] > max_repeat_share * m["n_words"])
     return (
         with_text_counts(docs)
-        .withColumns({name: m[name] for name in names})
-        .withColumns({"base_failed": failed, "kept": ~failed & compile_rules(rules, m)})
-        .drop("measures")
+        .select(
+            *[F.col("row")[c].alias(c) for c in docs.columns if c not in results],
+            *[m[name].alias(name) for name in names],
+            failed.alias("base_failed"),
+            (~failed & compile_rules(rules, m)).alias("kept"),
+        )
     )

@@ -98,28 +98,28 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     among rows whose texts differ.
     """
     findings = scan_with_ledger(docs).where(F.size("findings") > 0).dropDuplicates(["doc_id"])
-    joined = docs.join(
-        findings.select(F.col("doc_id").alias("_id"), F.col("findings").alias("_found")),
-        F.col("doc_id").eqNullSafe(F.col("_id")),
-        "left",
+    joined = docs.select(F.struct("*").alias("row")).join(
+        findings, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left"
     )
+    text = F.col("row.text")
     # Spans come by start; text up to ``at`` is done, so overlapping spans merge.
     state = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     done = F.aggregate(
-        "_found",
+        "findings",
         state,
         lambda s, x: F.struct(
             F.when(
                 x["start"] >= s["at"],
-                F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, x["start"] - s["at"]), F.lit(mask)),
+                F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask)),
             ).otherwise(s["done"]).alias("done"),
             F.greatest(s["at"], x["end"]).alias("at"),
         ),
-        lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
+        lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))),
+    )
+    changed = {"text": done, "n_chars": F.length(done).cast("long")}
+    return joined.select(
+        *[
+            F.when(F.col("findings").isNull(), F.col("row")[c]).otherwise(changed.get(c, F.col("row")[c])).alias(c)
+            for c in docs.columns
+        ]
     )
-    masked = joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(done))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn(
-            "n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-        )
-    return masked.select(*docs.columns)
