@@ -51,9 +51,14 @@ def fixed_sum(c: Column | str) -> Column:
 
 
 def overflow_sum(c: Column | str) -> Column:
-    """Double sum of the values the fixed-point type cannot hold (NULL if none)."""
+    """Double sum of what the fixed-point type cannot hold.
+
+    That is every value out of its range, and of the others the part beyond
+    the sixth decimal, so that the smallest amounts count too.
+    """
     c = _col(c)
-    return F.sum(F.when(~_in_fixed_range(c), c))
+    kept = F.when(_in_fixed_range(c), c).cast(SUM_TYPE).cast("double")
+    return F.sum(F.when(_in_fixed_range(c), c - kept).otherwise(c))
 
 
 def combine_sums(fixed: Column | str, overflow: Column | str, zero_when_null: bool = False) -> Column:

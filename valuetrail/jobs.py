@@ -17,9 +17,16 @@ from valuetrail.operators import orders as ords
 from valuetrail.operators import quality as dq
 from valuetrail.operators import reports as rep
 from valuetrail.plans import refresh
-from valuetrail.session import new_run_folder, warehouse_root
+from valuetrail.session import new_run_folder
 from valuetrail.sources.sinks import nan_to_null, table_location
-from valuetrail.sources.tables import Sources, read_customers, read_orders, read_rates, read_sources
+from valuetrail.sources.tables import (
+    Sources,
+    read_customers,
+    read_orders,
+    read_rates,
+    read_sources,
+    source_location,
+)
 from valuetrail.streaming import jobs as streams
 from valuetrail.streaming.jobs import StreamPaths
 
@@ -35,7 +42,7 @@ def _report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, output_root: str | None) -> str:
-    return output_root or warehouse_root(spark)
+    return output_root or new_run_folder(spark, "tables")
 
 
 # ------------------------------------------------------------------ sources
@@ -107,8 +114,9 @@ def filter_valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return ords.filter_valid_orders(read_orders(spark, source_dir))
 
 
-def quarantine_rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ords.quarantine_rejected_orders(read_orders(spark, source_dir))
+def quarantine_rejected_orders(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    rejected = ords.quarantine_rejected_orders(read_orders(spark, source_dir))
+    return refresh.sink_table(rejected, table_location(_root(spark, output_root), "rejected_orders"))
 
 
 def dedup_latest_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,37 +353,38 @@ def export_clean_csv(spark: SparkSession, source_dir: str, output_root: str | No
 # ------------------------------------------------------------------ streams
 
 
-def _stream_root(spark: SparkSession, name: str) -> StreamPaths:
-    return StreamPaths.under(new_run_folder(spark, name), name)
+def _stream_root(spark: SparkSession, name: str, root: str | None) -> StreamPaths:
+    """Where a stream keeps its table and progress; a given root lets a later run resume."""
+    return StreamPaths.under(root or new_run_folder(spark, name), name)
 
 
-def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
-    return streams.stream_clean_orders(orders, read_rates(spark, source_dir), _stream_root(spark, "fct_orders"))
+def stream_clean_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    orders = streams.order_stream(spark, source_location(source_dir, "raw_orders"))
+    return streams.stream_clean_orders(orders, read_rates(spark, source_dir), _stream_root(spark, "fct_orders", root))
 
 
-def stream_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
+def stream_customer_value(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    orders = streams.order_stream(spark, source_location(source_dir, "raw_orders"))
     return streams.stream_customer_value(
-        orders, read_rates(spark, source_dir), _stream_root(spark, "customer_value")
+        orders, read_rates(spark, source_dir), _stream_root(spark, "customer_value", root)
     )
 
 
-def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
+def stream_daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    orders = streams.order_stream(spark, source_location(source_dir, "raw_orders"))
     return streams.stream_daily_revenue(
-        orders, read_rates(spark, source_dir), _stream_root(spark, "daily_revenue")
+        orders, read_rates(spark, source_dir), _stream_root(spark, "daily_revenue", root)
     )
 
 
-def stream_dq_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = streams.order_stream(spark, source_dir, file_glob="raw_orders.parquet")
-    return streams.stream_dq_order_counts(orders, _stream_root(spark, "dq_order_counts"))
+def stream_dq_order_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    orders = streams.order_stream(spark, source_location(source_dir, "raw_orders"))
+    return streams.stream_dq_order_counts(orders, _stream_root(spark, "dq_order_counts", root))
 
 
-def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers = streams.customer_stream(spark, source_dir, file_glob="raw_customers.parquet")
-    return streams.stream_latest_customers(customers, _stream_root(spark, "dim_customers"))
+def stream_latest_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    customers = streams.customer_stream(spark, source_location(source_dir, "raw_customers"))
+    return streams.stream_latest_customers(customers, _stream_root(spark, "dim_customers", root))
 
 
 # ------------------------------------------------------------------ estimates
@@ -404,6 +413,11 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity.customer_identity_clusters(read_customers(spark, source_dir))
 
 
+def identity_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and lifetime value per real customer: ids that share contact details count as one."""
+    return identity.identity_value_report(customer_identity_clusters(spark, source_dir), _report(spark, source_dir))
+
+
 def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     dim, fct = _dim_fct(spark, source_dir)
     return models.customer_value_segments(dim, fct)

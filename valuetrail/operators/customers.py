@@ -28,7 +28,7 @@ TS = "_signup_ts"
 
 
 def _extras(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in CUSTOMER_COLUMNS and not c.startswith("_")]
+    return [c for c in df.columns if c not in CUSTOMER_COLUMNS and c != TS]
 
 
 def with_signup_instant(customers: DataFrame, strict: bool = True) -> DataFrame:

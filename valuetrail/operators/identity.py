@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuetrail.functions import DEFAULT_EMAIL, standardize_email, standardize_phone
+from valuetrail.functions import DEFAULT_EMAIL, exact_sum_or_zero, standardize_email, standardize_phone
 from valuetrail.operators.components import component_roots
 
 
@@ -49,3 +49,18 @@ def customer_identity_clusters(customers: DataFrame, default_email: str = DEFAUL
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def identity_value_report(clusters: DataFrame, report: DataFrame) -> DataFrame:
+    """Value totals per cluster, highest first; the report's row without a customer id is left out."""
+    return (
+        clusters.join(report, "customer_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("customer_id").alias("customers"),
+            F.coalesce(F.sum("total_orders_placed"), F.lit(0)).alias("total_orders_placed"),
+            exact_sum_or_zero("lifetime_value_usd").alias("lifetime_value_usd"),
+            F.min("customer_cohort").alias("first_cohort"),
+        )
+        .orderBy(F.col("lifetime_value_usd").desc())
+    )

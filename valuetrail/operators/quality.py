@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from valuetrail.functions import BASE_CURRENCY, blank, is_unreadable_instant, leading_day, month_text
 from valuetrail.operators.orders import is_valid_amount
 from valuetrail.operators.sizing import broadcast_if_small
+from valuetrail.session import StagedTables
 
 CheckBuilder = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
@@ -98,7 +99,10 @@ def with_orphan_flag(orders: DataFrame, customers: DataFrame) -> DataFrame:
     orders are never shuffled; otherwise the orders join the known ids in a
     shuffled join that adaptive execution splits where a hot id skews it.
     """
-    orphan_ids = orphan_customer_ids(orders, customers).withColumn("_unknown", F.lit(True))
+    # Kept once: the size check and the join both read these ids.
+    orphan_ids = StagedTables(orders.sparkSession, "orphans").keep(
+        orphan_customer_ids(orders, customers).withColumn("_unknown", F.lit(True))
+    )
     small = broadcast_if_small(orphan_ids)
     if small is orphan_ids:
         known = (

@@ -18,6 +18,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     hint is omitted and the planner picks a shuffled join (adaptive execution
     may still broadcast it from measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

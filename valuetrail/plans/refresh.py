@@ -20,7 +20,7 @@ from valuetrail.operators.customers import clean_customers
 from valuetrail.operators.orders import clean_orders
 from valuetrail.operators.quality import validate_signup_dates
 from valuetrail.operators.reports import clv_report
-from valuetrail.sources.schemas import DIM_CUSTOMERS, FCT_ORDERS, SOURCES
+from valuetrail.sources.schemas import SOURCES
 from valuetrail.sources.sinks import nan_to_null, read_table, table_location, write_table
 from valuetrail.sources.tables import (
     CSV_OPTIONS,
@@ -174,13 +174,10 @@ def export_clean_csv(dim: DataFrame, fct: DataFrame, output_root: str) -> DataFr
     """
     spark = dim.sparkSession
     parts = []
-    for name, df, schema in (
-        ("clean_customers", dim, DIM_CUSTOMERS),
-        ("clean_orders", fct, FCT_ORDERS),
-    ):
+    for name, df in (("clean_customers", dim), ("clean_orders", fct)):
         location = table_location(output_root, name)
-        write_table(df.select(*schema.fieldNames()), location, fmt="csv")
-        back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(location)
+        write_table(df, location, fmt="csv")
+        back = spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(location)
         parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         ))

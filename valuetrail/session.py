@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,12 +90,3 @@ class StagedTables:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(conf).delete(target, True)
         self._made = [*[""] * (len(self._made) - 1), self._made[-1]]
-
-
-def local_path(location: str) -> str:
-    """Strip a ``file:`` scheme so a location can be compared as a path."""
-    if location.startswith("file:"):
-        location = location[len("file:"):]
-        while location.startswith("//"):
-            location = location[1:]
-    return os.path.normpath(location)

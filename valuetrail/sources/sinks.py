@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from valuetrail.session import local_path
 from valuetrail.sources.tables import CSV_OPTIONS
 
 
@@ -27,11 +26,31 @@ def table_location(root: str, name: str) -> str:
 
 def refuse_overwriting_inputs(df: DataFrame, location: str) -> None:
     """Fail before writing when ``location`` holds or lies inside an input."""
-    out = local_path(location)
-    for path in df.inputFiles():
-        src = local_path(path)
+    out = _qualified(df.sparkSession, location)
+    for src in _input_roots(df):
         if src == out or src.startswith(out + "/") or out.startswith(src + "/"):
-            raise OutputIsInputError(f"output {location} is also an input of the query ({path})")
+            raise OutputIsInputError(f"output {location} is also an input of the query ({src})")
+
+
+def _qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system's scheme, spaces and the like not encoded."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path.makeQualified(system.getUri(), system.getWorkingDirectory()).toString().rstrip("/")
+
+
+def _input_roots(df: DataFrame) -> list[str]:
+    """The files and folders the query reads, as they were named, without listing their contents."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots += [_qualified(df.sparkSession, paths.apply(i).toString()) for i in range(paths.size())]
+    return roots
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

@@ -179,7 +179,10 @@ def stream_dq_order_counts(orders: DataFrame, paths: StreamPaths) -> DataFrame:
     )
     _run_update_log(running, paths)
     current = _latest_per_key(orders.sparkSession, paths.table, ["check_id"], ["row_count"])
-    return current.select(F.col("check_id").cast("int"), "row_count")
+    checks = orders.sparkSession.createDataFrame([(i,) for i in flags], "check_id int")
+    return checks.join(current, "check_id", "left").select(
+        "check_id", F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count")
+    )
 
 
 # ------------------------------------------------------------------ dimension
