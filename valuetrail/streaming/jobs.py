@@ -53,7 +53,14 @@ def stream_source(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files arriving in ``folder``."""
+    """A streaming DataFrame over the Parquet files arriving in ``folder``.
+
+    A single file is streamed too: as the only file of its folder that counts.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(path) and system.getFileStatus(path).isFile():
+        folder, file_glob = path.getParent().toString(), path.getName()
     reader: DataStreamReader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
