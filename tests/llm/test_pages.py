@@ -4,6 +4,8 @@ import fnmatch
 import random
 from itertools import product
 
+import pytest
+
 from valuetrail.llm.html_text import extract_main_text, main_text, minimum_cut
 from valuetrail.llm.url_rules import GlobAutomaton, judge_urls
 
@@ -58,3 +60,19 @@ def test_text_without_an_article_element():
     prose = "This is a long paragraph, with commas, and it goes on for quite some words to read. " * 2
     page = f"<div><a href=x>Home</a></div><div><p>{prose}</p><p>Short.</p><p>{prose}</p></div><div><a href=y>More</a></div>"
     assert main_text(page).split("\n") == [prose.strip(), "Short.", prose.strip()]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="home right-sidebar"><article><p>Text.</p></article></body>',
+        '<body class="sidebar"><main id="menu"><p>Text.</p></main></body>',
+        '<div id="page" class="has-footer"><article class="post share-enabled"><p>Text.</p></article></div>',
+        '<div class="sidebar"><p>Side.</p><article><p>Text.</p></article><p>Side.</p></div>',
+        '<form id="all"><article><p>Text.</p></article></form>',
+        '<article><p>Text.</p></article><div id="comments"><article><p>A reply.</p></article></div>',
+        '<article title="class=ad"><div data-class="ad">Text.</div></article><nav><article>Side.</article></nav>',
+    ],
+)
+def test_names_of_side_parts_do_not_hide_the_article(page):
+    assert main_text(page) == "Text."

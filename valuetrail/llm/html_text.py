@@ -31,12 +31,18 @@ TOKEN = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>"""
 )
 CONTENT_TAGS = frozenset(["article", "main"])
-SIDE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "header"])
-SIDE_NAMES = re.compile(
-    r"(?i)(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|"
-    r"side-bar|footer|header|breadcrumbs?|cookies?|consent|notice|alert|popup|newsletter|subscribe|share|social|"
-    r"related|comments?|replies|disqus)\b"
+SIDE_TAGS = frozenset(["nav", "footer", "aside", "menu", "dialog"])
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+""")
+# Whole class names, ids and roles of side parts.  Names such as has-sidebar
+# describe the page round a side part, not the part.
+SIDE_NAME = re.compile(
+    r"(?:(?:site|page|main|top|bottom)[-_])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|"
+    r"side-?bar|footer|breadcrumbs?|cookies?|consent|notice|alert|popup|newsletter|subscribe|share|social)"
 )
+HEADER_NAME = re.compile(r"(?:site[-_])?header")
+# Parts that hold articles of their own, such as one for each comment.
+LIST_NAME = re.compile(r"(?:related|comments?|replies|disqus)(?:[-_](?:posts|articles|list|area|section))?")
+CONTENT, UNKNOWN, GUESSED_SIDE, SIDE = 1, 0, -1, -2
 CERTAIN = 1_000  # capacity of a block whose container names its role
 ADJACENT, SAME_CONTAINER = 8, 6  # smoothness of next blocks, and more within one container
 
@@ -45,10 +51,34 @@ ADJACENT, SAME_CONTAINER = 8, 6  # smoothness of next blocks, and more within on
 class Block:
     text: str
     container: int
-    role: int  # 1 in an article, -1 in a side part, 0 unknown
+    role: int  # CONTENT, UNKNOWN, GUESSED_SIDE or SIDE
     linked: int  # characters inside links
 
 
+def part_role(tag: str, attributes: str, outer: int) -> int:
+    """The role of an element inside one with the role ``outer``.
+
+    Tags are certain.  Names are guesses: they say nothing on elements that
+    hold the page or its article, and an article inside overrules them.
+    """
+    if tag in CONTENT_TAGS:
+        return outer if outer == SIDE else CONTENT
+    if outer == SIDE or tag in SIDE_TAGS or (tag == "header" and outer == UNKNOWN):
+        return SIDE
+    if outer == GUESSED_SIDE or tag in ("html", "body"):
+        return outer
+    if "=" in attributes:
+        for name, *values in ATTRIBUTE.findall(attributes):
+            if name.lower() in ("class", "id", "role"):
+                for word in "".join(values).lower().split():
+                    if LIST_NAME.fullmatch(word):
+                        return SIDE
+                    if SIDE_NAME.fullmatch(word) or (outer == UNKNOWN and HEADER_NAME.fullmatch(word)):
+                        return GUESSED_SIDE
+    # A form may hold the whole page; in an article it is a side part.
+    return GUESSED_SIDE if tag == "form" and outer == CONTENT else outer
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, white space collapsed."""
     blocks: list[Block] = []
@@ -76,15 +106,12 @@ def read_blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif tag in BLOCK_TAGS:
             close_block()
-            if tag in ("p", "hr", "li", "td", "th", "dd", "dt") and not SIDE_NAMES.search(token[4]):
-                continue  # often left open, and never a container of its own
+            outer = open_tags[-1][2]
             if not token[2]:
+                role = part_role(tag, token[4], outer)
+                if tag in ("p", "hr", "li", "td", "th", "dd", "dt") and role == outer:
+                    continue  # often left open, and never a container of its own
                 containers += 1
-                role = open_tags[-1][2]
-                if role >= 0 and (SIDE_NAMES.search(token[4]) or (tag in SIDE_TAGS and (tag != "header" or not role))):
-                    role = -1
-                elif role == 0 and tag in CONTENT_TAGS:
-                    role = 1
                 open_tags.append((tag, containers, role))
             elif any(tag == name for name, _, _ in open_tags):
                 while open_tags.pop()[0] != tag:
@@ -97,7 +124,7 @@ def read_blocks(page: str) -> list[Block]:
 def content_score(block: Block) -> int:
     """Cost of calling the block boilerplate less the cost of calling it content."""
     if block.role:
-        return CERTAIN * block.role
+        return CERTAIN if block.role == CONTENT else -CERTAIN
     words = block.text.count(" ") + 1
     link_share = min(1.0, block.linked / len(block.text))
     sentences = len(re.findall(r"[.!?;:,](?:\s|$)", block.text))
