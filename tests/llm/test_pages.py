@@ -76,3 +76,21 @@ def test_text_without_an_article_element():
 )
 def test_names_of_side_parts_do_not_hide_the_article(page):
     assert main_text(page) == "Text."
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<p class="notice">x</p><p>rest</p>',
+        '<p class="notice">x<p>rest</p>',
+        '<p class="notice">x<div>rest</div>',
+        '<ul><li class="ad">x</li><li>rest</li></ul>',
+        '<ul><li class="ad">x<ul><li>y</li></ul>x<li>rest</ul>',
+        '<table><tr><td class="ad">x</td><td>rest</td></tr></table>',
+        '<table><tr class="ad"><td>x<tr><td>rest</table>',
+        '<dl><dt class="ad">x</dt><dd>rest</dd></dl>',
+        '<hr class="ad">rest',
+    ],
+)
+def test_text_after_a_notice_in_an_article_stays(part):
+    assert main_text(f"<article><p>start</p>{part}<p>end</p></article>") == "start\nrest\nend"

@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -43,6 +43,17 @@ HEADER_NAME = re.compile(r"(?:site[-_])?header")
 # Parts that hold articles of their own, such as one for each comment.
 LIST_NAME = re.compile(r"(?:related|comments?|replies|disqus)(?:[-_](?:posts|articles|list|area|section))?")
 CONTENT, UNKNOWN, GUESSED_SIDE, SIDE = 1, 0, -1, -2
+
+# Elements often left open: never containers of their own unless their name
+# makes them side parts.
+ITEMS = frozenset("p li td th dd dt".split())
+TABLE_PARTS = ["table", "caption", "td", "th"]
+# The elements that the start of another one ends, and those it does not reach beyond.
+CELLS, ROWS = ["td", "th"], ["td", "th", "tr"]
+SECTIONS = [*ROWS, "tbody", "thead", "tfoot"]
+ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": CELLS, "th": CELLS, "tr": ROWS}
+ENDS |= dict.fromkeys(["tbody", "thead", "tfoot"], SECTIONS)
+IN_LIST = BLOCK_TAGS - {"li", "dd", "dt", "address", "div", "p"}
 CERTAIN = 1_000  # capacity of a block whose container names its role
 ADJACENT, SAME_CONTAINER = 8, 6  # smoothness of next blocks, and more within one container
 
@@ -79,6 +90,28 @@ def part_role(tag: str, attributes: str, outer: int) -> int:
     return GUESSED_SIDE if tag == "form" and outer == CONTENT else outer
 
 
+def end_elements(open_tags: list[tuple[str, int, int]], names: list[str], limits: Collection[str]) -> None:
+    """Close the outermost open element of these names that no element of ``limits`` holds apart."""
+    end = len(open_tags)
+    for at in range(len(open_tags) - 1, 0, -1):
+        if open_tags[at][0] in names:
+            end = at
+        elif open_tags[at][0] in limits:
+            break
+    del open_tags[end:]
+
+
+def end_element(open_tags: list[tuple[str, int, int]], tag: str) -> None:
+    """Close the innermost open ``tag`` and all inside it; a stray closing tag changes nothing."""
+    limits = ["table"] if tag in SECTIONS else [*TABLE_PARTS, "ul", "ol"] if tag == "li" else TABLE_PARTS
+    for at in range(len(open_tags) - 1, 0, -1):
+        if open_tags[at][0] == tag:
+            del open_tags[at:]
+            break
+        if open_tags[at][0] in limits:
+            break
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, white space collapsed."""
     blocks: list[Block] = []
@@ -106,16 +139,21 @@ def read_blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif tag in BLOCK_TAGS:
             close_block()
-            outer = open_tags[-1][2]
-            if not token[2]:
-                role = part_role(tag, token[4], outer)
-                if tag in ("p", "hr", "li", "td", "th", "dd", "dt") and role == outer:
-                    continue  # often left open, and never a container of its own
+            if token[2]:
+                end_element(open_tags, tag)
+                continue
+            if open_tags[-1][0] == "p":
+                open_tags.pop()
+            if tag in ENDS:
+                end_elements(open_tags, ENDS[tag], IN_LIST if ENDS[tag][0] in ("li", "dd") else ["table"])
+            if tag == "hr":
+                continue
+            _, container, outer = open_tags[-1]
+            role = part_role(tag, token[4], outer)
+            if tag not in ITEMS or role != outer:
                 containers += 1
-                open_tags.append((tag, containers, role))
-            elif any(tag == name for name, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+                container = containers
+            open_tags.append((tag, container, role))
     parts.append(page[at:])
     close_block()
     return blocks
