@@ -2,7 +2,7 @@
 
 All glob rules run at once over each canonical URL (host and path).  Every
 rule's states are bits of one row of 64-bit words: a step shifts the bits,
-keeps those whose next character fits, and lets ``*`` states stay.
+keeps those whose next character fits, and lets the states of wildcards stay.
 """
 
 from __future__ import annotations
@@ -27,25 +27,35 @@ PREFIX_RULES = (
 # Globs for URLs that no prefix rule covers; anything else is allowed.
 BLOCKED_GLOBS = ("*casino*", "*adult-*", "*free-bets*", "*cheap-pills*", "*spam-*")
 
+# A wildcard for any text without a slash; no URL rule holds this character.
+NO_SLASH = "\0"
+
 
 class GlobAutomaton:
-    """Simulates glob patterns (``*``: any text, ``?``: any byte) over many texts at once."""
+    """Simulates glob patterns over many texts at once.
+
+    ``*`` fits any text, ``NO_SLASH`` any text without a slash, ``?`` any byte.
+    """
 
     def __init__(self, patterns: list[str]) -> None:
         fits: list[tuple[int, int | None]] = []
-        stays, starts, finals, size = [], [], [], 0
+        stays, slash_stays, starts, finals, size = [], [], [], [], 0
         for pattern in patterns:
             starts.append(size)
             for byte in pattern.encode("utf-8"):
-                if byte == ord("*"):
+                if byte in (ord("*"), ord(NO_SLASH)):
                     stays.append(size)
+                    if byte == ord("*"):
+                        slash_stays.append(size)
                 else:
                     size += 1
                     fits.append((size, None if byte == ord("?") else byte))
             finals.append(size)
             size += 1
         self.words = max(1, -(-size // 64))
-        self.stay, self.start = self._mask(stays), self._mask(starts)
+        self.start = self._mask(starts)
+        self.stay = np.tile(self._mask(stays), (256, 1))
+        self.stay[ord("/")] = self._mask(slash_stays)
         self.finals = np.array(finals, dtype=np.int64)
         self.step = np.zeros((256, self.words), dtype=np.uint64)
         for bit, byte in fits:
@@ -72,7 +82,8 @@ class GlobAutomaton:
             now = states[:live]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            states[:live] = (moved & self.step[joined[begins[:live] + at]]) | (now & self.stay)
+            bytes_now = joined[begins[:live] + at]
+            states[:live] = (moved & self.step[bytes_now]) | (now & self.stay[bytes_now])
         out = np.empty((len(data), len(self.finals)), dtype=bool)
         out[order] = (states[:, self.finals // 64] >> (self.finals % 64).astype(np.uint64)) & np.uint64(1)
         return out
@@ -92,12 +103,13 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the deciding prefix rule or NULL) and ``verdict``.
 
-    A prefix rule fits its host and all subdomains.  Columns of ``pages`` with
+    A prefix rule fits its host and all subdomains, never a host named in the
+    path.  Columns of ``pages`` with
     the names of the results are replaced.
     """
     rules = sorted(prefix_rules, key=lambda r: -len(r[0]))
     escaped = [rule for rule, _ in rules]
-    globs = [f"{rule}*" for rule in escaped] + [f"*.{rule}*" for rule in escaped] + list(blocked_globs)
+    globs = [f"{rule}*" for rule in escaped] + [f"{NO_SLASH}.{rule}*" for rule in escaped] + list(blocked_globs)
     host, path = host_and_path(F.col("url"))
 
     @F.pandas_udf("rule string, verdict string")
