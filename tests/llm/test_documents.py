@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from valuetrail.llm import merkle, mixing, near_duplicates, packing
+from valuetrail.llm import license_scan, merkle, mixing, near_duplicates, packing
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -59,6 +59,19 @@ def test_copies_share_a_component(docs):
     assert all(found[64 + i] == found[4 + i] for i in range(10))
 
 
+def test_large_ids_next_to_a_missing_one_stay_exact(spark):
+    ids = [2**53 + 1, None, 2**62 + 3]
+    texts = [f"{word} text released under the MIT License." for word in ("one", "two", "three")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)], DOC).coalesce(1)
+    results = [
+        near_duplicates.near_duplicates(docs),
+        packing.pack_documents(docs, packing.tokenizer_file()),
+        license_scan.scan_licenses(docs),
+    ]
+    for result in results:
+        assert {r.doc_id for r in result.collect()} == set(ids)
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_are_located(spark):
     lines = [f"line {i}\n" for i in range(50)]
     edited = [*lines[:20], "changed\n", *lines[21:]]

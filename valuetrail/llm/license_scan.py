@@ -25,7 +25,7 @@ CONTAINMENT = 0.8
 BANDS, ROWS = 12, 2
 LARGEST_WINDOW = 16  # shingles; windows come in powers of two up to this
 GROUP_SHINGLES = 50_000  # searched at once, so that the arrays stay in the processor's cache
-RESULT = "doc_id long, license string, start_word long, end_word long, containment double"
+RESULT = "doc_id string, license string, start_word long, end_word long, containment double"
 
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -165,4 +165,6 @@ def scan_licenses(
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "start_word", "end_word", "containment"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, RESULT)
+    # Ids pass as text: pandas would round large numbers that stand next to a NULL.
+    found = docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(run, RESULT)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuetrail.operators.components import component_roots
@@ -49,15 +49,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed 64-bit integer), one row per document."""
+def text_fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of a text column, as a signed 64-bit integer."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("long")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            prints = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+            prints = np.array([fingerprint(t, shingle_words) for t in batch], dtype=np.uint64)
+            yield pd.Series(prints.view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return run(text)
 
 
 def segment_widths(max_bits: int) -> list[int]:
@@ -171,7 +172,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     NULL or hold no word have fingerprint 0 and link like any other.
     """
     staged = StagedTables(docs.sparkSession, "near-duplicates")
-    printed = staged.keep(with_fingerprint(docs, shingle_words))
+    printed = staged.keep(
+        docs.select(F.col("doc_id").cast("long"), text_fingerprint("text", shingle_words).alias("fingerprint"))
+    )
     distinct = staged.keep(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = component_roots(near_duplicate_links(distinct.select("fingerprint"), max_bits))
     grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(

@@ -28,7 +28,7 @@ WINDOW = 2048
 BIN = 16  # tokens; a rest is planned as if it filled its bin
 END_ID = 1
 CACHED_WORDS = 1_000_000
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds(dict):
@@ -101,7 +101,9 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) ->
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
+    # Ids pass as text: pandas would round large numbers that stand next to a NULL.
+    pieces = docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(run, PIECES)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def combinations(bins: int) -> np.ndarray:
