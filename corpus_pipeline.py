@@ -7,7 +7,6 @@ stage before it kept; all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from valuetrail.llm import mixing, near_duplicates, packing, quality, secret_ledger
 from valuetrail.session import StagedTables
@@ -20,10 +19,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"])
+    return near_duplicates.one_of_each_group(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

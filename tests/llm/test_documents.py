@@ -150,3 +150,23 @@ def test_pipeline_packs_what_its_stages_keep(spark, docs, out_dir):
     docs.write.parquet(f"{out_dir}/documents.parquet")
     packed = {r.doc_id for r in corpus_pipeline.run(spark, out_dir).collect()}
     assert packed and packed <= {*range(4, 64), *range(74, 84)}  # no empty texts, exact copies or repetition
+
+
+def test_pipeline_stages_keep_distinct_texts_under_missing_and_repeated_ids(spark):
+    rng = random.Random(5)
+    # Made-up texts and credentials.
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) + f" token=secret{i}" for i in range(6)]
+    ids = [None, None, None, 5, 5, 7]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)]
+    copies = [rows[0], rows[3], (9, texts[4], "en", "s", 0), (8, texts[5], "en", "s", 0)]
+    docs = spark.createDataFrame([*rows, *copies], DOC)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, spark.createDataFrame(rows, DOC).collect()))
+    masked = corpus_pipeline.mask_secrets(spark, kept, "").collect()
+    assert sorted(r.text for r in masked) == sorted(t[: t.index("token")] + "[SECRET]" for t in texts)
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i}", "en", "big" if i % 2 else "small", 6) for i in range(2000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOC), weights={"big": 0.75, "small": 0.25})
+    assert Counter(r.source for r in mixed.collect())["small"] == pytest.approx(500, rel=0.2)

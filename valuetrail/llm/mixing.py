@@ -2,7 +2,8 @@
 
 Each source has a mean repetition rate that brings it to its target share of
 the corpus.  A document's number of copies is a Poisson draw with that mean,
-made by inverting the distribution at a number hashed from the document's id,
+made by inverting the distribution at a number hashed from the document's id
+(its text if it has none),
 so a rerun or a lost executor gives the same copies.
 """
 
@@ -80,8 +81,11 @@ def mix_sources(
         )
     )
 
+    # Hashing skips NULLs, so the text counts only where there is no id.
+    text = F.when(F.col("row.doc_id").isNull(), F.col("row.text"))
+
     def draw(number: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64("row.doc_id", number, F.lit(seed)), 11) / float(1 << 53)
+        uniform = F.shiftrightunsigned(F.xxhash64("row.doc_id", text, number, F.lit(seed)), 11) / float(1 << 53)
         return F.size(F.filter("_steps", lambda step: step <= uniform))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda total, i: total + draw(i))
@@ -94,6 +98,6 @@ def mix_sources(
         .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     )
     # Random partition and random order inside it: a global shuffle in one exchange.
-    place = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
+    place = F.xxhash64("row.doc_id", text, "copy", F.lit(seed + 1))
     mixed = repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
     return mixed.select(*[F.col("row")[c].alias(c) for c in columns], "copy")

@@ -164,6 +164,34 @@ def near_duplicate_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int
     return tasks.groupBy("start", "deal", "low", "high").applyInPandas(run, "src long, dst long")
 
 
+def with_group_root(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Add ``root``, equal for all fingerprints of one group, to a table of distinct fingerprints."""
+    roots = component_roots(near_duplicate_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        *distinct.columns, F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` per near-duplicate group: that with the smallest id, or without one if none has an id.
+
+    Ids may be missing or repeated: a row is known by its id and the digest of its text.
+    """
+    staged = StagedTables(docs.sparkSession, "near-duplicates")
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest"))
+    printed = staged.keep(docs.select(key.alias("key"), text_fingerprint("text", shingle_words).alias("fingerprint")))
+    distinct = staged.keep(printed.groupBy("fingerprint").agg(F.min("key").alias("key")))
+    first = with_group_root(distinct, max_bits).groupBy("root").agg(F.min("key").alias("key"))
+    first = first.select(F.col("key.doc_id").alias("first_id"), F.col("key.digest").alias("first_digest"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", digest.alias("digest"))
+    chosen = rows.join(
+        first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("first_digest")), "left_semi"
+    )
+    # Only exact copies under one id are left to choose from.
+    return chosen.dropDuplicates(["doc_id", "digest"]).select("row.*")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, one row per row of ``docs``.
 
@@ -176,10 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         docs.select(F.col("doc_id").cast("long"), text_fingerprint("text", shingle_words).alias("fingerprint"))
     )
     distinct = staged.keep(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = component_roots(near_duplicate_links(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    grouped = with_group_root(distinct, max_bits)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

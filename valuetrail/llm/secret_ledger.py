@@ -54,10 +54,19 @@ def scan_with_ledger(
     A NULL text counts as empty.  Returns ``doc_id`` and ``findings``, one row
     per row of ``docs``, repeated and NULL ids included.
     """
+    return _scan(docs, ledger_path, rule_version).select("doc_id", "findings")
+
+
+def text_digest() -> Column:
+    """The address of a row's text."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _scan(docs: DataFrame, ledger_path: str | None = None, rule_version: str = RULE_VERSION) -> DataFrame:
+    """``doc_id``, ``digest`` and ``findings`` per row of ``docs``."""
     spark = docs.sparkSession
     staged = StagedTables(spark, "secrets")
-    text = F.coalesce("text", F.lit(""))
-    paths = staged.keep(docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest")))
+    paths = staged.keep(docs.select("doc_id", text_digest().alias("digest")))
     # One document per digest carries the text to the scan, so copies of one
     # text never meet in one task and the text itself is scanned once.
     unseen = paths.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -65,10 +74,11 @@ def scan_with_ledger(
     if ledger_path and _has_rows(spark, ledger_path):
         known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("rule_version") == rule_version)
         unseen = unseen.join(known.select("digest"), "digest", "left_anti")
-    carriers = unseen.withColumnRenamed("doc_id", "_id")
-    new = docs.select("doc_id", text.alias("text")).join(carriers, F.col("doc_id").eqNullSafe(F.col("_id")))
-    # A repeated id may carry several texts; only the addressed one belongs to the digest.
-    new = new.where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
+    carriers = unseen.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    # A missing or repeated id may carry many texts; only the addressed one belongs to the digest.
+    new = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_digest().alias("digest")).join(
+        carriers, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    )
     scanned = staged.keep(
         new.select("digest", F.lit(rule_version).alias("rule_version"), secret_spans(F.col("text")).alias("findings"))
         .dropDuplicates(["digest"])
@@ -79,7 +89,7 @@ def scan_with_ledger(
     # Texts without findings need no partner, so only the few others are joined.
     found = found.where(F.size("findings") > 0).dropDuplicates(["digest"]).select("digest", "findings")
     return paths.join(found, "digest", "left").select(
-        "doc_id", F.coalesce("findings", F.array().cast(f"array<{SPAN}>")).alias("findings")
+        "doc_id", "digest", F.coalesce("findings", F.array().cast(f"array<{SPAN}>")).alias("findings")
     )
 
 
@@ -94,12 +104,12 @@ def _has_rows(spark, path: str) -> bool:
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other rows and columns stay.
 
-    The ledger scan decides which rows need masking; ``doc_id`` must be unique
-    among rows whose texts differ.
+    The ledger scan decides which rows need masking; ids may be missing or
+    repeated.
     """
-    findings = scan_with_ledger(docs).where(F.size("findings") > 0).dropDuplicates(["doc_id"])
-    joined = docs.select(F.struct("*").alias("row")).join(
-        findings, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left"
+    findings = _scan(docs).where(F.size("findings") > 0).dropDuplicates(["doc_id", "digest"])
+    joined = docs.select(F.struct("*").alias("row"), text_digest().alias("_digest")).join(
+        findings, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("digest")), "left"
     )
     text = F.col("row.text")
     # Spans come by start; text up to ``at`` is done, so overlapping spans merge.
