@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuetrail.llm.license_templates import TEMPLATES
+from valuetrail.llm.license_templates import TEMPLATES, usual_statements
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+# Shingles; up to this length a single word may tell one license or version
+# from another, so all must be there.
+LONGEST_STATEMENT = 12
 BANDS, ROWS = 12, 2
 LARGEST_WINDOW = 16  # shingles; windows come in powers of two up to this
 GROUP_SHINGLES = 50_000  # searched at once, so that the arrays stay in the processor's cache
@@ -71,9 +75,9 @@ def band_keys(shingles: np.ndarray, widths: list[int]) -> Iterator[tuple[int, in
 class TemplateIndex:
     """Band keys of every template window, with the window's place in its template."""
 
-    def __init__(self, templates: dict[str, str]) -> None:
-        self.names = list(templates)
-        self.shingles = [shingle_hashes(text) for text in templates.values()]
+    def __init__(self, templates: tuple[tuple[str, str], ...]) -> None:
+        self.names = [name for name, _ in templates]
+        self.shingles = [shingle_hashes(text) for _, text in templates]
         self.places: dict[tuple[int, int, int], list[tuple[int, int]]] = {}
         widths = set()
         for number, shingles in enumerate(self.shingles):
@@ -86,10 +90,10 @@ class TemplateIndex:
                 for start in starts:
                     self.places.setdefault((band, width, int(keys[start])), []).append((number, start))
         self.widths = sorted(widths)
-        self.known = {
-            (band, width): np.unique(np.array([k for b, w, k in self.places if (b, w) == (band, width)], dtype=np.uint64))
-            for band in range(BANDS) for width in self.widths
-        }
+        keys_at: dict[tuple[int, int], list[int]] = {(b, w): [] for b in range(BANDS) for w in self.widths}
+        for band, width, key in self.places:
+            keys_at[band, width].append(key)
+        self.known = {at: np.unique(np.array(keys, dtype=np.uint64)) for at, keys in keys_at.items()}
         # One bit per top 16 bits of a key rules out nearly every window at once.
         self.likely = {}
         for at, keys in self.known.items():
@@ -123,16 +127,24 @@ class TemplateIndex:
             template = self.shingles[number]
             part = shingles[start : start + len(template)]
             share = float(np.isin(np.unique(template), part).mean())
-            if share >= threshold:
-                scored.append((-share, start, start + len(part), number))
+            short = len(template) <= LONGEST_STATEMENT
+            if share >= (1.0 if short else threshold):
+                # Of equally short statements the later one holds the version.
+                scored.append((-share * len(template), -start if short else start, start, start + len(part), number, share))
         taken: list[tuple[str, int, int, float]] = []
-        for share, start, end, number in sorted(scored):  # the best of overlapping places stands
-            name = self.names[number]
-            if all(name != other or end <= a or start >= b for other, a, b, _ in taken):
-                taken.append((name, start, end, -share))
+        rest = SHINGLE_WORDS - 1  # words of a place after its last shingle's first
+        for *_, start, end, number, share in sorted(scored):  # of overlapping places the one that explains most stands
+            if all(end + rest <= a or start >= b + rest for _, a, b, _ in taken):
+                taken.append((self.names[number], start, end, share))
         return sorted(taken, key=lambda x: x[1:3])
 
 
+@cache
+def template_index(templates: tuple[tuple[str, str], ...]) -> TemplateIndex:
+    """One index per Python worker."""
+    return TemplateIndex(templates)
+
+
 def _groups(batch: pd.DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids and shingles of the batch's documents, about GROUP_SHINGLES at a time."""
     ids, texts, size = [], [], 0
@@ -147,16 +159,21 @@ def _groups(batch: pd.DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
 
 
 def scan_licenses(
-    docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = CONTAINMENT
+    docs: DataFrame, templates: dict[str, str] | None = None, threshold: float = CONTAINMENT
 ) -> DataFrame:
     """One row per license found: ``doc_id``, ``license``, its words' range and the ``containment``.
 
-    Documents without a license, also NULL and empty texts, give no row;
+    Without ``templates``, looks for the known notices and texts and the usual
+    short statements.  Documents without a license, also NULL and empty texts, give no row;
     repeated rows are each scanned.
     """
 
+    wanted = (*(TEMPLATES if templates is None else templates).items(),)
+    if templates is None:
+        wanted += (*usual_statements(SHINGLE_WORDS),)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = TemplateIndex(templates)
+        index = template_index(wanted)
         for batch in batches:
             rows = [
                 (ids[at], name, start, end + SHINGLE_WORDS - 1, share)
