@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-# The commonest function words of English, French, German and Spanish.
+# The commonest function words of English, French, German and Spanish.  Texts
+# in other languages are not held to them.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in a is that it for on with as are this "
     "le la les de des et un une en que pour dans est "
@@ -46,6 +48,10 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     filters on it from being pushed down and recomputing the arrays.
     """
     source = F.coalesce("row.text", F.lit(""))
+    stop_words = F.size(F.array_intersect(F.transform("_q.words", F.lower), F.lit(STOP_WORDS)))
+    if "lang" in docs.columns:
+        language = F.lower(F.regexp_extract("row.lang", "^[A-Za-z]*", 0))
+        stop_words = F.when(F.coalesce(language, F.lit("")).isin("", *STOP_WORD_LANGUAGES), stop_words)
     words = F.array_remove(F.split(source, SPACES, -1), "")
     lines = F.filter(F.split(source, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
@@ -81,7 +87,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
                     "0L, (total, x) -> total + x)"
                 ).alias("n_repeat_words"),
                 F.size("_q.lines").cast("long").alias("n_lines"),
-                F.size(F.array_intersect(F.transform("_q.words", F.lower), F.lit(STOP_WORDS))).alias("stop_words"),
+                stop_words.alias("stop_words"),
             ))),
         )
         .select("row", "measures")
@@ -100,11 +106,11 @@ def ratios(measures: Column) -> dict[str, Column]:
 
 
 def compile_rules(rules: tuple[tuple[str, float | None, float | None], ...], measures: Column) -> Column:
-    """One boolean expression that is true where every rule holds."""
+    """One boolean expression that is true where every rule holds; a rule on a NULL ratio does not apply."""
     known = ratios(measures)
     bounds = [known[name] >= low for name, low, _ in rules if low is not None]
     bounds += [known[name] <= high for name, _, high in rules if high is not None]
-    return reduce(Column.__and__, bounds, F.lit(True))
+    return reduce(Column.__and__, [F.coalesce(bound, F.lit(True)) for bound in bounds], F.lit(True))
 
 
 def judge_quality(

@@ -63,8 +63,8 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    return quality.judge_quality(docs).drop("text")
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(docs).drop("text", "lang")
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
