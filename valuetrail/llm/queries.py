@@ -78,9 +78,13 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of the strict spans."""
-    found = secret_ledger.scan_with_ledger(_table(spark, source_dir, "documents").select("doc_id", "text"))
+def secret_findings(spark: SparkSession, source_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the strict spans.
+
+    With the same ``ledger_path`` a later run scans only texts that are new.
+    """
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = secret_ledger.scan_with_ledger(docs, ledger_path)
     base = F.filter("findings", lambda s: s["kind"].isin(secret_ledger.BASE_KINDS))
     return found.select(
         "doc_id",

@@ -101,13 +101,13 @@ def _has_rows(spark, path: str) -> bool:
     )
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", ledger_path: str | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other rows and columns stay.
 
     The ledger scan decides which rows need masking; ids may be missing or
     repeated.
     """
-    findings = _scan(docs).where(F.size("findings") > 0).dropDuplicates(["doc_id", "digest"])
+    findings = _scan(docs, ledger_path).where(F.size("findings") > 0).dropDuplicates(["doc_id", "digest"])
     joined = docs.select(F.struct("*").alias("row"), text_digest().alias("_digest")).join(
         findings, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("digest")), "left"
     )
