@@ -12,12 +12,15 @@ from valuetrail.llm import (
     mixing,
     near_duplicates,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     secret_ledger,
+    sharding,
     url_rules,
 )
 from valuetrail.llm.spans import count_kind, spans_text
+from valuetrail.session import new_run_folder
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +95,45 @@ def secret_findings(spark: SparkSession, source_dir: str, ledger_path: str | Non
         F.sha2(spans_text(base), 256).alias("base_sha256"),
         spans_text(F.col("findings")).alias("spans"),
     )
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one repeated most, and digests of runs and collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    # Of equally repeated runs the first one counts, then the one of the shorter period.
+    ranked = F.transform(
+        "runs",
+        lambda run: F.struct(
+            (-run["length"] / run["period"]).alias("less"), run["start"], run["period"], run["length"]
+        ),
+    )
+    top = F.array_min(ranked)
+    listed = F.transform(
+        "runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        top["start"].alias("start"),
+        top["length"].alias("length"),
+        top["period"].alias("period"),
+        F.floor(1000 * top["length"] / top["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document lies once the documents are stored in shards of equal bytes."""
+    root = new_run_folder(spark, "shards")
+    sharding.create_shards(_table(spark, source_dir, "documents"), root)
+    sharding.level_shards(spark, root)
+    return sharding.number_slots(sharding.read_shards(spark, root)).select(
+        "row.doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
