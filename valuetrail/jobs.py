@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuetrail.operators import approx, identity, models
+from valuetrail.operators import approx, history, identity, models
 from valuetrail.operators import customers as cust
 from valuetrail.operators import orders as ords
 from valuetrail.operators import quality as dq
 from valuetrail.operators import reports as rep
-from valuetrail.plans import refresh
-from valuetrail.session import new_run_folder
+from valuetrail.plans import catalog, refresh
+from valuetrail.session import StagedTables, new_run_folder
+from valuetrail.sources.schemas import SOURCES
 from valuetrail.sources.sinks import nan_to_null, table_location
 from valuetrail.sources.tables import (
     Sources,
@@ -329,6 +330,24 @@ def etl_row_counts(spark: SparkSession, source_dir: str, output_root: str | None
     return refresh.etl_row_counts(spark, source_dir, _root(spark, output_root))
 
 
+def catalog_refresh(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The refresh between named tables; the files of ``source_dir`` are named as temporary views first."""
+    for name in SOURCES:
+        spark.read.parquet(source_location(source_dir, name)).createOrReplaceTempView(name)
+    return catalog.refresh_catalog(spark, _root(spark, output_root))
+
+
+def dim_customers_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    found = history.customer_history(read_customers(spark, source_dir))
+    return refresh.sink_table(found, table_location(_root(spark, output_root), "dim_customers_history"))
+
+
+def point_in_time_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    versions = StagedTables(spark, "history").keep(history.customer_history(s.customers))
+    return history.point_in_time_orders(nan_to_null(ords.clean_orders(s.orders, s.rates)), versions)
+
+
 def sink_dim_customers(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     dim = cust.clean_customers(read_customers(spark, source_dir))
     return refresh.sink_table(dim, table_location(_root(spark, output_root), refresh.DIM_TABLE))

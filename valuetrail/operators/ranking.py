@@ -48,6 +48,34 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     ).drop("_mid", "_part", "_offset")
 
 
+def with_next_row(df: DataFrame, order: list[Column], values: list[str], name: str = "following") -> DataFrame:
+    """Add ``name``, a struct of ``values`` from the next row in ``order`` (NULL on the last row).
+
+    Rows are range-partitioned and sorted once.  A window looks ahead inside
+    each partition, and the last row of a partition takes the first row of the
+    next one from a table with one row per partition.
+    """
+    checkpoint_root(df.sparkSession)
+    frozen = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", 33))
+        .checkpoint(eager=True)
+    )
+    here = F.struct(*values)
+    firsts = frozen.groupBy("_part").agg(F.min_by(here, F.col("_mid")).alias("_first"))
+    # One row per partition: a bounded table.
+    after = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_after"))
+    inside = F.lead(here).over(Window.partitionBy("_part").orderBy("_mid"))
+    return (
+        frozen.withColumn(name, inside)
+        .join(F.broadcast(after), "_part")
+        .withColumn(name, F.coalesce(name, "_after"))
+        .drop("_mid", "_part", "_after")
+    )
+
+
 def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
     """The ``ntile(buckets)`` bucket of a 1-based position among ``total`` rows.
 

@@ -9,10 +9,15 @@ names, and readers keep the release before.  One run publishes at a time.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-Members = dict[str, list[str]]  # name of a part -> folders that hold it
+Members = dict[str, list[str]]  # name of a part -> what belongs to it, such as its folders
+PART = "part"
+DONE = "done"
 
 
 def _file_system(spark: SparkSession, root: str):
@@ -44,7 +49,7 @@ def publish_release(spark: SparkSession, root: str, members: Members) -> int:
 
 
 def release_members(spark: SparkSession, root: str, number: int | None = None) -> Members:
-    """The folders of a release (default: the current one)."""
+    """What belongs to a release (default: the current one)."""
     numbers = release_numbers(spark, root)
     if not numbers or (number is not None and number not in numbers):
         raise FileNotFoundError(f"{root} has no release {number or ''}".rstrip())
@@ -55,3 +60,65 @@ def release_members(spark: SparkSession, root: str, number: int | None = None) -
         return json.loads(bytes(stream.readAllBytes()).decode())
     finally:
         stream.close()
+
+
+class ReleasedTables:
+    """Tables under one root that change together, a part at a time.
+
+    Every row has an integer column ``part``, such as a hash bucket or a month.
+    A change brings new rows for some parts; the files of all others stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def members(self, release: int | None = None) -> Members:
+        """The members of a release; none before the first one."""
+        return release_members(self.spark, self.root, release) if release_numbers(self.spark, self.root) else {}
+
+    def read(self, name: str, parts: Iterable[int] | None = None, release: int | None = None) -> DataFrame:
+        """A table, or some of its parts, as of a release (default: the current one)."""
+        members = self.members(release)
+        if name not in members:
+            raise FileNotFoundError(f"{self.root} has no table {name}")
+        schema = StructType.fromJson(json.loads(members[name][0]))
+        wanted = None if parts is None else {f"{name}/{part}" for part in parts}
+        paths = [
+            f"{self.root}/{folders[0]}/{PART}={key.rpartition('/')[2]}"
+            for key, folders in members.items()
+            if key.startswith(f"{name}/") and (wanted is None or key in wanted)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return found.select(*schema.fieldNames())
+
+    def done(self) -> list[str]:
+        """The steps that the current release contains (see ``publish``)."""
+        return self.members().get(DONE, [])
+
+    def publish(
+        self, changes: dict[str, DataFrame], parts: dict[str, Iterable[int]] | None = None, step: str | None = None
+    ) -> int:
+        """Replace rows of one or more tables and switch to the new state; returns its number.
+
+        ``parts`` names the parts of a table that its new rows replace, also by
+        nothing; without an entry the whole table is replaced.  ``step`` is kept
+        with the release, so that a caller can tell that it was applied.
+        """
+        members = self.members()
+        for name, rows in changes.items():
+            folder = f"{name}/run={uuid.uuid4().hex}"
+            # Few files per part; adaptive execution splits parts that are large.
+            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+            written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").select(PART).distinct()
+            replaced = None if not parts or name not in parts else {f"{name}/{part}" for part in parts[name]}
+            members = {
+                key: value for key, value in members.items()
+                if not key.startswith(f"{name}/") or (replaced is not None and key not in replaced)
+            }
+            members |= {name: [rows.schema.json()]}
+            members |= {f"{name}/{row[PART]}": [folder] for row in written.collect()}
+        if step is not None:
+            members[DONE] = [*members.get(DONE, []), step]
+        return publish_release(self.spark, self.root, members)
