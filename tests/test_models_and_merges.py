@@ -68,15 +68,3 @@ def test_undated_version_never_replaces_dated(spark, out_dir):
     later = customers_df(spark, [(1, "Undated", "u@example.com", "2", None)])
     got = inc.merge_customer_batches(spark, [first, later], root).collect()
     assert [r["full_name"] for r in got] == ["Dated"]
-
-
-def test_order_upsert_supersedes_by_order_id(spark, out_dir):
-    rates = rates_df(spark)
-    initial = orders_df(spark, [(1, 1, "2023-05-01", 10.0, "USD", "OPEN"), (2, 1, "2023-05-01", 20.0, "USD", "OPEN")])
-    arrived = orders_df(spark, [(1, 1, "2023-05-01", 10.0, "USD", "DONE"), (2, 1, "2023-05-01", 0.0, "USD", "CANCELLED"),
-                                (3, 2, "2023-05-01", 100.0, "EUR", "OPEN")])
-    root = os.path.join(out_dir, "fct")
-    got = {r["order_id"]: (r["status"], r["usd_amount"]) for r in inc.upsert_order_batches(spark, [initial, arrived], rates, root).collect()}
-    assert got == {1: ("DONE", 10.0), 3: ("OPEN", 110.0)}
-    inc.upsert_orders(spark, arrived, rates, root, 1)
-    assert inc.read_version(spark, root, 1).count() == 2

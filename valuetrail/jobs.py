@@ -17,11 +17,15 @@ from valuetrail.operators import orders as ords
 from valuetrail.operators import quality as dq
 from valuetrail.operators import reports as rep
 from valuetrail.plans import catalog, refresh
+from valuetrail.plans.arrivals import OrderTables, release_changes
+from valuetrail.plans.deliveries import audit_delivery, delivery_totals
 from valuetrail.session import StagedTables, new_run_folder
-from valuetrail.sources.schemas import SOURCES
+from valuetrail.sources.releases import ReleasedTables
+from valuetrail.sources.schemas import EXCHANGE_RATES, SOURCES
 from valuetrail.sources.sinks import nan_to_null, table_location
 from valuetrail.sources.tables import (
     Sources,
+    read_arrivals,
     read_customers,
     read_orders,
     read_rates,
@@ -30,6 +34,7 @@ from valuetrail.sources.tables import (
 )
 from valuetrail.streaming import jobs as streams
 from valuetrail.streaming.jobs import StreamPaths
+from valuetrail.streaming.late_quotes import price_arrivals
 
 
 def _dim_fct(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -348,6 +353,45 @@ def point_in_time_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.point_in_time_orders(nan_to_null(ords.clean_orders(s.orders, s.rates)), versions)
 
 
+def _order_tables(spark: SparkSession, name: str, root: str | None) -> OrderTables:
+    return OrderTables(ReleasedTables(spark, root or new_run_folder(spark, name)))
+
+
+def fct_orders_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The fact table after all deliveries in ``order_arrivals``, the last arrival of each order counting."""
+    s, tables = read_sources(spark, source_dir), _order_tables(spark, "fct_orders_upsert", root)
+    tables.start(s.orders, s.rates)
+    tables.apply_all(read_arrivals(spark, source_dir), s.rates)
+    return tables.fact_table()
+
+
+def clv_report_upkeep(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per delivery the customers it touched, with their order count and value right after it."""
+    s, tables = read_sources(spark, source_dir), _order_tables(spark, "clv_report_upkeep", root)
+    tables.start(s.orders, s.rates, cust.clean_customers(s.customers))
+    tables.apply_all(read_arrivals(spark, source_dir), s.rates)
+    return tables.value_changes()
+
+
+def delivery_audit(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Findings of the order checks per delivery, the first load being delivery 0, with running totals."""
+    s, arrivals = read_sources(spark, source_dir), read_arrivals(spark, source_dir)
+    tables = ReleasedTables(spark, root or new_run_folder(spark, "delivery_audit"))
+    audit_delivery(tables, 0, s.orders, s.customers, s.rates)
+    for row in arrivals.select("batch_no").distinct().orderBy("batch_no").collect():  # one row per delivery
+        delivered = arrivals.where(arrivals.batch_no == row.batch_no).select(*s.orders.columns)
+        audit_delivery(tables, row.batch_no, delivered, s.customers, s.rates)
+    return delivery_totals(tables)
+
+
+def refresh_releases(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish both tables after the first load and after all deliveries; count what changed."""
+    s, tables = read_sources(spark, source_dir), _order_tables(spark, "refresh_releases", root)
+    tables.start(s.orders, s.rates, cust.clean_customers(s.customers))
+    tables.apply(0, read_arrivals(spark, source_dir), s.rates)
+    return release_changes(tables, [1, 2])
+
+
 def sink_dim_customers(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     dim = cust.clean_customers(read_customers(spark, source_dir))
     return refresh.sink_table(dim, table_location(_root(spark, output_root), refresh.DIM_TABLE))
@@ -409,6 +453,14 @@ def stream_latest_customers(spark: SparkSession, source_dir: str, root: str | No
 # ------------------------------------------------------------------ estimates
 
 
+def stream_orders_and_quotes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The fact table priced while orders and exchange rates both arrive as streams."""
+    paths = _stream_root(spark, "fct_orders", root)
+    orders = streams.order_stream(spark, source_location(source_dir, "raw_orders"))
+    quotes = streams.stream_source(spark, source_location(source_dir, "exchange_rates"), EXCHANGE_RATES)
+    return price_arrivals(orders, quotes, ReleasedTables(spark, paths.table), paths.checkpoint)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_month(read_orders(spark, source_dir))
 

@@ -1,4 +1,4 @@
-"""Incremental maintenance of the two tables without a full rebuild.
+"""Incremental maintenance of the customer dimension without a full rebuild.
 
 Without a transactional table format a table cannot be rewritten while it is
 read, so incrementally maintained tables are versioned: each merge reads
@@ -7,15 +7,12 @@ that is run again for the same ``n`` rewrites the same folder from the same
 inputs, so reruns and streaming replays change nothing; readers take the
 version they were told is complete.
 
-* ``merge_customers`` keeps, per customer id, the version with the latest
-  signup instant seen so far (an undated version never replaces a dated one),
-  standardized as in the full dimension build.  Only the ids a batch carries
-  are ranked again; every other stored row is copied as it is.  The instant is stored beside
-  the public columns (``_signup_ts``) so later batches compare instants, not
-  day texts.
-* ``upsert_orders`` lets newly arrived raw orders supersede every stored row
-  with the same order id (arrived rows failing the amount rule delete the
-  order), and appends the arrived rows the fact table keeps.
+``merge_customers`` keeps, per customer id, the version with the latest
+signup instant seen so far (an undated version never replaces a dated one),
+standardized as in the full dimension build.  Only the ids a batch carries
+are ranked again; every other stored row is copied as it is.  The instant is stored beside
+the public columns (``_signup_ts``) so later batches compare instants, not
+day texts.
 """
 
 from __future__ import annotations
@@ -25,10 +22,9 @@ from pyspark.sql import functions as F
 
 from valuetrail.functions import DEFAULT_EMAIL, day_text, standardize_email, standardize_phone
 from valuetrail.operators.customers import TS, keep_first_per_customer, latest_first, with_signup_instant
-from valuetrail.operators.orders import clean_orders
 from valuetrail.operators.sizing import broadcast_if_small
-from valuetrail.sources.schemas import CUSTOMER_COLUMNS, FACT_COLUMNS
-from valuetrail.sources.sinks import nan_to_null, read_table, write_table
+from valuetrail.sources.schemas import CUSTOMER_COLUMNS
+from valuetrail.sources.sinks import read_table, write_table
 
 
 def version_location(root: str, version: int) -> str:
@@ -97,28 +93,6 @@ def dimension_view(stored: DataFrame) -> DataFrame:
     return stored.select(*CUSTOMER_COLUMNS)
 
 
-def upsert_orders(
-    spark: SparkSession,
-    arrived: DataFrame,
-    rates: DataFrame,
-    root: str,
-    version: int,
-) -> None:
-    """Merge one batch of raw orders into fact-table version ``version``."""
-    cleaned = nan_to_null(clean_orders(arrived, rates)).select(*FACT_COLUMNS)
-    if version == 0:
-        write_table(cleaned, version_location(root, version))
-        return
-    current = read_version(spark, root, version - 1).select(*FACT_COLUMNS)
-    # The arrived ids are broadcast when a count proves them few, so the
-    # stored rows are filtered where they lie instead of being shuffled.
-    superseded = broadcast_if_small(
-        arrived.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    )
-    kept = current.join(superseded, "order_id", "left_anti").select(*FACT_COLUMNS)
-    write_table(kept.unionByName(cleaned), version_location(root, version))
-
-
 def merge_customer_batches(
     spark: SparkSession, batches: list[DataFrame], root: str, default_email: str = DEFAULT_EMAIL
 ) -> DataFrame:
@@ -126,12 +100,3 @@ def merge_customer_batches(
     for version, batch in enumerate(batches):
         merge_customers(spark, batch, root, version, default_email)
     return dimension_view(read_version(spark, root, len(batches) - 1))
-
-
-def upsert_order_batches(
-    spark: SparkSession, batches: list[DataFrame], rates: DataFrame, root: str
-) -> DataFrame:
-    """Apply order batches in arrival order; return the final fact table."""
-    for version, batch in enumerate(batches):
-        upsert_orders(spark, batch, rates, root, version)
-    return read_version(spark, root, len(batches) - 1)

@@ -84,9 +84,10 @@ class ReleasedTables:
         schema = StructType.fromJson(json.loads(members[name][0]))
         wanted = None if parts is None else {f"{name}/{part}" for part in parts}
         paths = [
-            f"{self.root}/{folders[0]}/{PART}={key.rpartition('/')[2]}"
+            f"{self.root}/{folder}/{PART}={key.rpartition('/')[2]}"
             for key, folders in members.items()
             if key.startswith(f"{name}/") and (wanted is None or key in wanted)
+            for folder in folders
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -98,13 +99,18 @@ class ReleasedTables:
         return self.members().get(DONE, [])
 
     def publish(
-        self, changes: dict[str, DataFrame], parts: dict[str, Iterable[int]] | None = None, step: str | None = None
+        self,
+        changes: dict[str, DataFrame],
+        parts: dict[str, Iterable[int]] | None = None,
+        step: str | None = None,
+        steps_kept: int | None = None,
     ) -> int:
-        """Replace rows of one or more tables and switch to the new state; returns its number.
+        """Bring new rows into one or more tables and switch to the new state; returns its number.
 
         ``parts`` names the parts of a table that its new rows replace, also by
-        nothing; without an entry the whole table is replaced.  ``step`` is kept
-        with the release, so that a caller can tell that it was applied.
+        nothing; rows of other parts are added.  Without an entry the whole
+        table is replaced.  ``step`` is kept with the release, so that a caller
+        can tell that it was applied; ``steps_kept`` forgets all but the last ones.
         """
         members = self.members()
         for name, rows in changes.items():
@@ -118,7 +124,8 @@ class ReleasedTables:
                 if not key.startswith(f"{name}/") or (replaced is not None and key not in replaced)
             }
             members |= {name: [rows.schema.json()]}
-            members |= {f"{name}/{row[PART]}": [folder] for row in written.collect()}
+            for row in written.collect():  # one row per part
+                members.setdefault(f"{name}/{row[PART]}", []).append(folder)
         if step is not None:
-            members[DONE] = [*members.get(DONE, []), step]
+            members[DONE] = [*members.get(DONE, []), step][-(steps_kept or 0) :]
         return publish_release(self.spark, self.root, members)

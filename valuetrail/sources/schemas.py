@@ -38,6 +38,10 @@ EXCHANGE_RATES = StructType(
     ]
 )
 
+ORDER_ARRIVALS = StructType(
+    [StructField("arrival_no", LongType()), StructField("batch_no", LongType()), *RAW_ORDERS.fields]
+)
+
 DIM_CUSTOMERS = RAW_CUSTOMERS
 
 FCT_ORDERS = StructType(RAW_ORDERS.fields + [StructField("usd_amount", DoubleType())])

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from valuetrail.sources.schemas import SOURCES
+from valuetrail.sources.schemas import ORDER_ARRIVALS, SOURCES
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
@@ -174,6 +174,12 @@ def read_orders(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> D
     return read_source(spark, "raw_orders", source_location(source_dir, "raw_orders", fmt), fmt)
 
 
+def read_arrivals(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Orders delivered after the first load, with the number of each arrival and its batch."""
+    location = source_location(source_dir, "order_arrivals", fmt)
+    return read_source(spark, "order_arrivals", location, fmt, schema=ORDER_ARRIVALS)
+
+
 def read_rates(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     return read_source(spark, "exchange_rates", source_location(source_dir, "exchange_rates", fmt), fmt)
 
