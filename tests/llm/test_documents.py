@@ -122,10 +122,12 @@ def test_pieces_hold_every_token_once_and_fill_their_sequences(docs):
         assert at <= 256
 
 
-def test_odd_white_space_is_tokenized_as_in_one_piece():
-    ids = packing.word_ids(packing.tokenizer_file())
-    for text in ["a  b", " a", "a \n b.\n\nc", "x  y\tz ", "don't, stop.,", "²3, a　b", "   "]:
-        assert ids.text_ids(text) == ids.encode(text)
+def test_ids_equal_those_of_the_tokenizer():
+    tokenizer, ids_of = Tokenizer.from_file(packing.tokenizer_file()), packing.text_ids(packing.tokenizer_file())
+    odd = ["", "a  b", " a", "a \n b.\n\nc", "x  y\tz ", "don't, stop.,", "²3, a　b 漢字 😀", "   ", "a <|endoftext|> b", "\0\x1f"]
+    rng = random.Random(8)
+    for text in [*odd, *("".join(rng.choices(" \nabcé'.,7😀\u2003", k=60)) for _ in range(300)), "ab" * 50_000]:
+        assert ids_of(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_plan_uses_up_the_histogram():

@@ -2,6 +2,7 @@
 
 import fnmatch
 import random
+import time
 from itertools import product
 
 import pytest
@@ -97,3 +98,32 @@ def test_names_of_side_parts_do_not_hide_the_article(page):
 )
 def test_text_after_a_notice_in_an_article_stays(part):
     assert main_text(f"<article><p>start</p>{part}<p>end</p></article>") == "start\nrest\nend"
+
+
+@pytest.mark.parametrize(
+    "name",
+    "commentlist reader-comments comment-thread post-comments cookie-banner cookie-notice ad-container share-buttons "
+    "newsletter-signup promo-box side-menu ads site_footer sidebar related-posts comments-area".split(),
+)
+def test_side_parts_inside_an_article_go(name):
+    page = f'<article><p>Text.</p><div class="x {name}"><p>A part, with words, to leave out.</p></div><p>End.</p></article>'
+    assert main_text(page) == "Text.\nEnd."
+
+
+@pytest.mark.parametrize("name", "has-sidebar no-comments share-enabled menuitem-page address adapter notice-of-change".split())
+def test_names_with_other_words_are_harmless(name):
+    assert main_text(f'<article><div class="{name}">Text.</div></article>') == "Text."
+
+
+@pytest.mark.parametrize("wrap", ["{}", "<article>{}</article>", "<div>{}</div>" * 2])
+def test_very_long_pages_take_seconds(wrap):
+    prose = "This is a long paragraph, with commas, and it goes on for quite some words to read."
+    parts = [f"<p>{prose}</p>" if i % 3 else "<div><a href=x>Next</a></div>" for i in range(50_000)]
+    start = time.perf_counter()
+    assert main_text(wrap.format("".join(parts), "")).count(prose) == 33_333
+    assert time.perf_counter() - start < 30
+
+
+def test_empty_table_of_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_main_text(pages).count() == judge_urls(pages).count() == 0

@@ -33,15 +33,21 @@ TOKEN = re.compile(
 CONTENT_TAGS = frozenset(["article", "main"])
 SIDE_TAGS = frozenset(["nav", "footer", "aside", "menu", "dialog"])
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+""")
-# Whole class names, ids and roles of side parts.  Names such as has-sidebar
-# describe the page round a side part, not the part.
+# Class names, ids and roles of side parts, made of words in this order: whose
+# part it is, what it is, and its form.  Names with any other word, such as
+# has-sidebar, describe the page round a side part, not the part.
+OWNER = "(?:(?:site|page|main|top|bottom|side|post|article|reader|user|blog|global|sticky)[-_]?)*"
+FORM = (
+    "(?:[-_]?(?:s|container|wrapper|wrap|box|banner|bar|block|widget|panel|popup|modal|overlay|notice|message|buttons?|"
+    "icons?|links?|menu|list|items?|form|signup|area|section|thread|slot|unit))*"
+)
 SIDE_NAME = re.compile(
-    r"(?:(?:site|page|main|top|bottom)[-_])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|"
-    r"side-?bar|footer|breadcrumbs?|cookies?|consent|notice|alert|popup|newsletter|subscribe|share|social)"
+    rf"{OWNER}(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|side-?bar|footer|breadcrumb|"
+    rf"cookies?|consent|notice|alert|popup|newsletter|subscribe|share|sharing|social){FORM}"
 )
 HEADER_NAME = re.compile(r"(?:site[-_])?header")
 # Parts that hold articles of their own, such as one for each comment.
-LIST_NAME = re.compile(r"(?:related|comments?|replies|disqus)(?:[-_](?:posts|articles|list|area|section))?")
+LIST_NAME = re.compile(rf"{OWNER}(?:related(?:[-_]?(?:posts|articles))?|comments?|repl(?:y|ies)|disqus){FORM}")
 CONTENT, UNKNOWN, GUESSED_SIDE, SIDE = 1, 0, -1, -2
 
 # Elements often left open: never containers of their own unless their name
@@ -183,22 +189,25 @@ def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bo
     left = list(scores)
     content = [False] * len(scores)
 
-    def search(start: int, stop_at_need: bool) -> tuple[dict[int, int], int]:
+    def search(start: int) -> tuple[dict[int, int], int]:
         came, queue = {start: start}, deque([start])
         while queue:
             node = queue.popleft()
-            if stop_at_need and left[node] < 0:
+            if left[node] < 0:
                 return came, node
             for other, capacity in room[node].items():
-                if capacity > 0 and other not in came:
+                if capacity > 0 and other not in came and not content[other]:
                     came[other] = node
                     queue.append(other)
         return came, -1
 
     for start in range(len(scores)):
-        while left[start] > 0 and any(room[start].values()):
-            came, end = search(start, True)
+        while left[start] > 0 and not content[start]:
+            came, end = search(start)
             if end < 0:
+                # Nothing reached from here can pass flow on, now or later: these nodes are settled.
+                for node in came:
+                    content[node] = True
                 break
             path, node = [], end
             while node != start:
@@ -210,10 +219,6 @@ def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bo
                 room[b][a] += flow
             left[start] -= flow
             left[end] += flow
-    for start in range(len(scores)):
-        if left[start] > 0 and not content[start]:
-            for node in search(start, False)[0]:
-                content[node] = True
     return content
 
 

@@ -11,8 +11,8 @@ driver; pieces get their places by joins.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,55 +27,52 @@ from valuetrail.session import StagedTables
 WINDOW = 2048
 BIN = 16  # tokens; a rest is planned as if it filled its bin
 END_ID = 1
-CACHED_WORDS = 1_000_000
 PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long"
 
+# How the byte-level vocabulary splits a text before tokens are formed.
+SPLIT_RULE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class WordIds(dict):
-    """Token ids (little-endian bytes) of a word with the space ahead of it, kept once computed.
 
-    The byte-level vocabulary never joins a word with what precedes its space,
-    so a text's ids are those of its words, one after the other.
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary with its tokens as bytes.
+
+    Printable characters stand for their own byte; the other bytes are written
+    as the characters from 256 on, in order.
+    """
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
+    return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()}
+
+
+class TextIds:
+    """Token ids of texts, as the tokenizer file gives them without added special tokens.
+
+    The ids of a byte-level vocabulary are also its merge ranks, with which
+    texts are encoded several times as fast.  Only texts that spell a special
+    token need the tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._marks = {mark: self.encode(mark) for mark in ".,"}
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        ranks = byte_ranks(self._tokenizer.get_vocab(with_added_tokens=False))
+        self._ranked = Encoding(path, pat_str=SPLIT_RULE, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self._marks and word[-2:-1].isalpha():
-            # A token never holds both letters and punctuation.
-            ids = self[word[:-1]] + self._marks[word[-1]]
+    def __call__(self, text: str) -> np.ndarray:
+        if any(token in text for token in self._special):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            ids = self.encode(" " + word)
-        if len(self) < CACHED_WORDS:  # frequent words come early and stay
-            self[word] = ids
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        # Runs of white space are tokenized together, so such texts go in one piece per run-free part.
-        if _SPACE_RUN.search(text):
-            return b"".join(self.encode(part) for part in _RUN_PARTS.findall(text))
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
-
-
-# The characters that the vocabulary's split rule counts as white space.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_SPACE_RUN = re.compile(f" [{_SPACE}]|[{_SPACE}] |^ | $")
-_RUN_PARTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+(?: [^{_SPACE}]+)*|[{_SPACE}]+")
+            ids = self._ranked.encode_ordinary(text)
+        return np.array(array("I", ids), dtype="<u4")
 
 
 @cache
-def word_ids(path: str) -> WordIds:
-    """One cache per tokenizer file and Python worker."""
-    return WordIds(path)
+def text_ids(path: str) -> TextIds:
+    """One per tokenizer file and Python worker."""
+    return TextIds(path)
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -90,12 +87,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) ->
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = word_ids(tokenizer_path)
+        ids_of = text_ids(tokenizer_path)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = known.text_ids(text or "") + end
+                ids = ids_of(text or "").tobytes() + end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -5,12 +5,14 @@ phone numbers; these spans always stand.  Looser patterns propose further
 candidates, on which three labelers vote: a format rule, a gazetteer of known
 prefixes and domains, and the words ahead.  Expectation-maximisation over the
 vote patterns estimates how reliable each labeler is, and its posteriors
-train a classifier on the shape of the span, which takes the final decision.
+train a classifier on the span's shape and on what the labelers saw in it,
+which takes the final decision.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import reduce
 from operator import add
 
@@ -86,12 +88,13 @@ def votes(span: Column) -> list[Column]:
     return [pick(STRICT).cast("int"), pick(KNOWN).cast("int"), span["before"].rlike(CONTEXT).cast("int")]
 
 
-def shape_features(span: Column) -> list[Column]:
-    """The classifier's features: kind, digits masked to one mark, and the last word ahead being a label."""
+def span_features(span: Column) -> list[Column]:
+    """What the classifier sees: kind, the text with digits and letters masked, a mark ahead, and the votes."""
     return [
         span["kind"],
         F.regexp_replace(F.regexp_replace(span["hit"], "[0-9]+", "0"), "[A-Z]+", "A"),
         span["before"].rlike(r"[:=#]\x20?$").cast("string"),
+        *[vote.cast("string") for vote in votes(span)],
     ]
 
 
@@ -130,6 +133,29 @@ def posterior(model: dict, vote: list[Column]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
+def feature_weights(candidates: DataFrame, model: dict) -> tuple[dict[str, float], float]:
+    """Naive Bayes with the posteriors as soft labels: the log odds that each feature adds, and the prior ones.
+
+    The patterns bound the distinct features, so they are a small table.
+    """
+    features = F.posexplode(F.array(*span_features(F.col("span")))).alias("at", "value")
+    sums = (
+        candidates.select(posterior(model, votes(F.col("span"))).alias("p"), features)
+        .groupBy("at", "value")
+        .agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no"))
+        .collect()
+    )
+    yes, no = (sum(row[name] for row in sums if row["at"] == 0) for name in ("yes", "no"))
+    kinds = Counter(row["at"] for row in sums)
+    # One imagined span for each value keeps the rates off 0.
+    return {
+        f"{row['at']}:{row['value']}": math.log(
+            (row["yes"] + 1) / (yes + kinds[row["at"]]) * (no + kinds[row["at"]]) / (row["no"] + 1)
+        )
+        for row in sums
+    }, math.log((yes + 1) / (no + 1))
+
+
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id``, ``base`` (strict spans) and ``spans`` (those and the accepted candidates).
 
@@ -142,23 +168,13 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     candidates = read.select(F.explode("loose").alias("span"))
     voted = candidates.select(*[v.alias(name) for v, name in zip(votes(F.col("span")), LABELERS)])
     model = fit_labelers(staged.keep(voted.groupBy(*LABELERS).agg(F.count(F.lit(1)).alias("n"))))
-    # Naive Bayes on the span's shape, with the posteriors as soft labels.  The
-    # patterns bound the distinct shapes, so the weights are a small table.
-    p = posterior(model, votes(F.col("span")))
-    features = F.posexplode(F.array(*shape_features(F.col("span")))).alias("at", "value")
-    weights = (
-        candidates.select(p.alias("p"), features)
-        .groupBy("at", "value")
-        .agg(F.log((F.sum("p") + 1) / (F.sum(1 - F.col("p")) + 1)).alias("weight"))
-        .collect()
-    )
     accepted = F.array().cast(f"array<{SPAN}>")
+    weights, prior = feature_weights(candidates, model)
     if weights:
-        table = F.create_map(*[F.lit(x) for w in weights for x in (f"{w['at']}:{w['value']}", w["weight"])])
+        table = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
 
         def score(span: Column) -> Column:
-            parts = [table[F.concat(F.lit(f"{i}:"), f)] for i, f in enumerate(shape_features(span))]
-            return reduce(add, parts) + posterior(model, votes(span)) - 0.5
+            return reduce(add, [table[F.concat(F.lit(f"{i}:"), f)] for i, f in enumerate(span_features(span))]) + prior
 
         accepted = F.filter("loose", lambda span: score(span) > 0)
     return read.select("doc_id", "base", in_order(F.concat("base", accepted), KINDS, by_kind=True).alias("spans"))

@@ -17,15 +17,26 @@ from valuetrail.session import StagedTables
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 BASE_KINDS = ["assign", "access", "hex"]
+# A private key from its first line to its last.  Where the last line is missing,
+# the key goes on for as long as lines hold nothing but encoded data; text files
+# may also write the line ends out as \n.
+KEY_BREAK = r"(?:\s|\\[nr])"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+){0,50}+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{KEY_BREAK}{{1,9}}+[A-Za-z-]{{3,30}}+:[^\n]*+){{0,9}}+"
+    rf"(?:{KEY_BREAK}{{1,9}}+[A-Za-z0-9+/=]{{24,}}+){{0,400}}+"
+    rf"(?:{KEY_BREAK}{{1,9}}+[A-Za-z0-9+/]++={{0,2}}(?={KEY_BREAK}|$))?+)"
+)
 # Further formats that issuers publish for their own tokens and key files.
 EXTRA_PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+    "private_key": PRIVATE_KEY,
     "git_token": r"(?<![A-Za-z0-9_])gh[opsur]_[A-Za-z0-9]{36,}+",
     "chat_token": r"(?<![A-Za-z0-9])xox[abprs]-[A-Za-z0-9-]{10,}+",
     "web_token": r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+",
 }
 KINDS = [*BASE_KINDS, *EXTRA_PATTERNS]
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 LEDGER_SCHEMA = f"digest binary, rule_version string, findings array<{SPAN}>"
 
 

@@ -6,10 +6,42 @@ exclusive), ``hit`` (the matched text) and ``before`` (the text just ahead).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 30
+PIECE = 128
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each number the sum of those before it.
+
+    Adding to an array copies it, so totals are formed in short pieces first
+    and the pieces are then moved by the totals ahead of them.
+    """
+
+    def totals(items: Column, of: Callable[[Column], Column]) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(items, start, lambda s, x: F.struct(
+            (s["sum"] + of(x)).alias("sum"), F.concat(s["before"], F.array(s["sum"])).alias("before")
+        ))
+
+    def joined(all_: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(PIECE))
+        pieces = F.transform(starts, lambda at: totals(F.slice(all_, at, F.lit(PIECE)), lambda x: x))
+        return bound(pieces, lambda p: F.flatten(F.zip_with(
+            p, totals(p, lambda piece: piece["sum"])["before"],
+            lambda piece, ahead: F.transform(piece["before"], lambda x: x + ahead),
+        )))
+
+    return bound(numbers, joined)
 
 
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
@@ -19,22 +51,24 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
     gaps and hits are the positions.  ``pattern`` must not match empty text.
     """
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["hit"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
-            F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).alias("before"),
-        )
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
-
-    pairs = F.zip_with(
-        F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))
+
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["hit"]))
+
+        def span(pair: Column, ahead: Column) -> Column:
+            begin = ahead + F.length(pair["gap"])
+            return F.struct(
+                F.lit(kind).alias("kind"), begin.alias("start"), (begin + F.length(pair["hit"])).alias("end"), pair["hit"].alias("hit"),
+                F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).alias("before"),
+            )
+
+        return F.zip_with(pairs, running_totals(lengths), span)
+
+    # The last gap has no hit behind it.
+    pairs = F.filter(
+        F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))), lambda pair: pair["hit"].isNotNull()
     )
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(start["found"])
+    return F.when(text.rlike(pattern), bound(pairs, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 SPAN = "struct<kind:string,start:int,end:int,hit:string,before:string>"
