@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -83,11 +84,14 @@ def test_equal_texts_have_equal_fingerprints_and_edits_are_located(spark):
     assert [tuple(r) for r in found] == [(pytest.approx(0.98), [20]), (1.0, []), (1.0, [])]
 
 
-def test_edited_text_is_nearer_than_the_next_document(docs):
-    rows = merkle.compare_with_edits(docs).collect()
-    assert len(rows) == docs.count()
-    long = [r for r in rows if 600 < r.n_chars < 3000]
-    assert all(r.near_edited > 0.4 for r in long) and np.mean([r.near_next for r in long]) < 0.2
+def test_an_edit_at_the_front_of_a_long_line_stays_local(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("aeiouytrnsd", k=rng.randint(2, 9))) + rng.choice(["", "", "", "", ","]) for _ in range(3000)]
+    text = " ".join(words)
+    rows = [(text, "x" + text), (text, text[:9000] + "new words " + text[9000:]), (text, "")]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    near = [r[0] for r in pairs.select(merkle.likeness(*[merkle.merkle_fingerprint(F.col(c)) for c in "ab"])).collect()]
+    assert near[0] > 0.95 and near[1] > 0.95 and near[2] == 0
 
 
 def test_poisson_copies_reach_the_target_shares(spark):
@@ -143,7 +147,6 @@ def test_plan_uses_up_the_histogram():
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
-    assert merkle.compare_with_edits(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert packing.pack_documents(none, packing.tokenizer_file()).count() == 0
 

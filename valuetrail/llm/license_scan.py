@@ -125,12 +125,22 @@ class TemplateIndex:
         scored = []
         for number, start in places:
             template = self.shingles[number]
-            part = shingles[start : start + len(template)]
-            share = float(np.isin(np.unique(template), part).mean())
             short = len(template) <= LONGEST_STATEMENT
+            # Inserted or missing words shift what follows them, so a longer stretch is compared.
+            shift = 0 if short else len(template) // 4
+            low = max(0, start - shift)
+            part = shingles[low : start + len(template) + shift]
+            order = np.argsort(template, kind="stable")
+            place = order[np.searchsorted(template, part, sorter=order).clip(max=len(template) - 1)]
+            at = np.arange(low, low + len(part))
+            same = (template[place] == part) & (np.abs(at - place - start) <= shift if shift else True)
+            if not same.any():
+                continue
+            share = len(np.unique(part[same])) / len(np.unique(template))
             if share >= (1.0 if short else threshold):
+                first, end = int(at[same][0]), int(at[same][-1]) + 1
                 # Of equally short statements the later one holds the version.
-                scored.append((-share * len(template), -start if short else start, start, start + len(part), number, share))
+                scored.append((-share * len(template), -first if short else first, first, end, number, share))
         taken: list[tuple[str, int, int, float]] = []
         rest = SHINGLE_WORDS - 1  # words of a place after its last shingle's first
         for *_, start, end, number, share in sorted(scored):  # of overlapping places the one that explains most stands

@@ -1,7 +1,8 @@
 """Merkle fingerprints of texts.
 
-The leaves are a text's paragraphs: its lines, long ones cut every
-``LEAF_CHARS`` characters.  Runs of paragraphs form sections, which end where
+The leaves are a text's paragraphs: its lines, long ones cut where words or
+marks of a certain kind end, so that an edit moves no cut much beyond its own
+place.  Runs of paragraphs form sections, which end where
 a leaf's hash ends in 0, so an edit moves no section border beyond its own.
 The root is equal exactly for equal texts; where roots differ, comparing
 sections and then the leaves of differing sections locates the edit.
@@ -12,18 +13,17 @@ spaces and sections by ``/``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from valuetrail.operators.ranking import with_global_position
-from valuetrail.session import StagedTables
-
-LEAF_CHARS = 100
+# A paragraph holds at least 60 characters and ends after a mark, a digit or one
+# of a few letters before white space; without any, after 400 characters.
+PARAGRAPH = r"[^\n]{60,400}?(?:[.,!?;:0-9dy]\s|[。、，！？]|\n)|[^\n]{1,400}\n?|\n"
 
 
 def merkle_fingerprint(text: Column) -> Column:
     """The fingerprint of a text; NULL counts as empty."""
-    paragraphs = F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{LEAF_CHARS}}}\n?|\n"), F.lit(0))
+    paragraphs = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
     leaves = F.array_join(F.transform(paragraphs, _hash), " ")
     sections = F.split(leaves, "(?<=0) ", -1)
     # A one-element transform binds the sections, so they are computed once.
@@ -61,47 +61,3 @@ def changed_paragraphs(old: Column, new: Column) -> Column:
     numbered = F.transform(leaves, lambda leaf, i: F.struct(leaf.alias("leaf"), i.alias("i")))
     found = F.transform(F.filter(numbered, lambda x: F.array_contains(edited, x["leaf"])), lambda x: x["i"])
     return F.when(root(old) == root(new), F.array().cast("array<int>")).otherwise(found)
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint each text, an edited version of it and the next document's text.
-
-    The next document has the next smaller ``doc_id`` (after the smallest, the
-    largest; NULL counts as smallest).  The edited text is the text with its
-    last third replaced by the beginning of the next document.  Rows that
-    repeat an id are each compared with every row of the next id.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    staged = StagedTables(docs.sparkSession, "merkle")
-    ids = staged.keep(texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("chars")))
-    placed = staged.keep(with_global_position(ids, [F.col("doc_id").desc_nulls_last()]))
-    ahead = placed.select(
-        (F.col("position") % F.col("_total") + 1).alias("position"),
-        F.col("doc_id").alias("before_id"), F.floor(F.col("chars") / 3).cast("int").alias("take"),
-    )
-    order = staged.keep(placed.select("position", F.col("doc_id").alias("id")).join(ahead, "position").drop("position"))
-    # Only the characters that the document before needs travel to it.
-    linked = texts.join(order, F.col("doc_id").eqNullSafe(F.col("id")))
-    following = linked.select(
-        "before_id",
-        F.left("text", "take").alias("head"),
-        merkle_fingerprint(F.col("text")).alias("next_fingerprint"),
-    )
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.left(F.col("text"), F.length("text") - third), F.left(F.col("head"), third))
-    # Exploding keeps the planner from computing a fingerprint again for each use.
-    prints = F.explode(F.array(F.struct(
-        F.sha2("edited", 256).alias("edited_sha256"),
-        merkle_fingerprint(F.col("text")).alias("fingerprint"),
-        merkle_fingerprint(F.col("edited")).alias("edited_fingerprint"),
-    ))).alias("p")
-    return (
-        texts.join(following, F.col("doc_id").eqNullSafe(F.col("before_id")))
-        .select("doc_id", "text", "next_fingerprint", edited.alias("edited"))
-        .select("doc_id", F.length("text").cast("long").alias("n_chars"), "next_fingerprint", prints)
-        .select(
-            "doc_id", "n_chars", "p.*",
-            likeness(F.col("p.fingerprint"), F.col("p.edited_fingerprint")).alias("near_edited"),
-            likeness(F.col("p.fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-        )
-    )

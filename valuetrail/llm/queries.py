@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from valuetrail.llm import (
     html_text,
     license_scan,
-    merkle,
     mixing,
     near_duplicates,
     packing,
@@ -44,11 +43,6 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def fingerprint_edits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, with their likeness."""
-    return merkle.compare_with_edits(_table(spark, source_dir, "documents"))
-
-
 def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every tokenized document lies in the training sequences."""
     return packing.pack_documents(_table(spark, source_dir, "documents"), packing.tokenizer_file())
