@@ -377,10 +377,11 @@ def delivery_audit(spark: SparkSession, source_dir: str, root: str | None = None
     """Findings of the order checks per delivery, the first load being delivery 0, with running totals."""
     s, arrivals = read_sources(spark, source_dir), read_arrivals(spark, source_dir)
     tables = ReleasedTables(spark, root or new_run_folder(spark, "delivery_audit"))
-    audit_delivery(tables, 0, s.orders, s.customers, s.rates)
+    known = StagedTables(spark, "delivery-audit").keep(cust.distinct_customer_ids(s.customers))  # read by every audit
+    audit_delivery(tables, 0, s.orders, known, s.rates)
     for row in arrivals.select("batch_no").distinct().orderBy("batch_no").collect():  # one row per delivery
         delivered = arrivals.where(arrivals.batch_no == row.batch_no).select(*s.orders.columns)
-        audit_delivery(tables, row.batch_no, delivered, s.customers, s.rates)
+        audit_delivery(tables, row.batch_no, delivered, known, s.rates)
     return delivery_totals(tables)
 
 
