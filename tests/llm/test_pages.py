@@ -27,6 +27,8 @@ def test_longest_rule_wins(spark):
         "http://a.net/fr/#x": ("net/fr/", "block"),
         "http://a.net": (None, "allow"),
         "http://casino.org/": (None, "block"),
+        "http://my.casino-x.org": (None, "block"),
+        "http://a.org/casino/adult-education": (None, "allow"),
         "http://web.archive.org/web/2020/http://www.foo.com/x": (None, "allow"),
         "https://a.org/b.net/es/": (None, "allow"),
         "https://a.b.net/es/c.com/": ("net/es/", "block"),

@@ -238,7 +238,7 @@ def main_text(page: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars``, one row per row of ``pages``."""
+    """``page_id``, ``url``, ``text`` and ``n_chars``, one row per row of ``pages``; a NULL page has empty text."""
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -71,7 +71,9 @@ def mix_sources(
 ) -> DataFrame:
     """Every document repeated by its draw, in random order, with the added column ``copy`` (from 1).
 
-    Columns of ``docs`` stay; rows with equal id and text get equal draws.
+    Columns of ``docs`` stay, except one that is called ``copy`` too; rows with
+    equal id and text get equal draws.  Documents without a source form one
+    source, and an empty or NULL text counts like any other.
     """
     rates = source_rates(docs, weights, temperature)
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")

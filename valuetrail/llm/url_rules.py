@@ -24,8 +24,9 @@ PREFIX_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-# Globs for URLs that no prefix rule covers; anything else is allowed.
-BLOCKED_GLOBS = ("*casino*", "*adult-*", "*free-bets*", "*cheap-pills*", "*spam-*")
+# Globs for the host and the path of URLs that no prefix rule covers; anything
+# else is allowed.  Words in a path say little, so these rules judge hosts.
+BLOCKED_GLOBS = (("*casino*", "*"), ("*free-bets*", "*"), ("*cheap-pills*", "*"))
 
 # A wildcard for any text without a slash; no URL rule holds this character.
 NO_SLASH = "\0"
@@ -99,17 +100,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def judge_urls(
     pages: DataFrame,
     prefix_rules: tuple[tuple[str, str], ...] = PREFIX_RULES,
-    blocked_globs: tuple[str, ...] = BLOCKED_GLOBS,
+    blocked_globs: tuple[tuple[str, str], ...] = BLOCKED_GLOBS,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the deciding prefix rule or NULL) and ``verdict``.
 
     A prefix rule fits its host and all subdomains, never a host named in the
-    path.  Columns of ``pages`` with
-    the names of the results are replaced.
+    path.  Without one, a URL is blocked when its host and its path fit a pair
+    of ``blocked_globs``.  A NULL URL or one without ``://`` has an empty host
+    and path and is allowed.  Columns of ``pages`` with the names of the results
+    are replaced.
     """
     rules = sorted(prefix_rules, key=lambda r: -len(r[0]))
     escaped = [rule for rule, _ in rules]
-    globs = [f"{rule}*" for rule in escaped] + [f"{NO_SLASH}.{rule}*" for rule in escaped] + list(blocked_globs)
+    globs = [f"{rule}*" for rule in escaped] + [f"{NO_SLASH}.{rule}*" for rule in escaped]
+    for host_glob, path_glob in blocked_globs:
+        any_host = host_glob.replace("*", NO_SLASH)
+        # A path is empty or begins with a slash.
+        globs += [any_host, f"{any_host}/*"] if path_glob == "*" else [any_host + path_glob]
     host, path = host_and_path(F.col("url"))
 
     @F.pandas_udf("rule string, verdict string")
