@@ -10,6 +10,8 @@ task that finishes its group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,8 +49,25 @@ def latest_first(*tie_break: Column) -> list[Column]:
 
 
 def keep_first_per_customer(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The first row of each customer id in ``order``; all columns stay, whatever their names."""
     w = Window.partitionBy("customer_id").orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    place = _free_name(df, "_rn")
+    return df.withColumn(place, F.row_number().over(w)).where(F.col(place) == 1).drop(place)
+
+
+def _free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores ahead until no column is called so."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
+def _aside(customers: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with an extra column named like the signup instant set aside, and how to name it back."""
+    if TS not in customers.columns:
+        return customers, lambda df: df
+    other = _free_name(customers, TS)
+    return customers.withColumnRenamed(TS, other), lambda df: df.withColumnRenamed(other, TS)
 
 
 def dedup_latest_customer(customers: DataFrame) -> DataFrame:
@@ -57,11 +76,12 @@ def dedup_latest_customer(customers: DataFrame) -> DataFrame:
     Ties on the winning instant are settled by the raw name, email, phone and
     signup text, ascending with NULLs last, so the result is repeatable.
     """
+    customers, name_back = _aside(customers)
     ranked = with_signup_instant(customers)
     order = latest_first(
         *[F.col(c).asc_nulls_last() for c in ("full_name", "email", "phone", "signup_date")]
     )
-    return keep_first_per_customer(ranked, order).drop(TS)
+    return name_back(keep_first_per_customer(ranked, order).drop(TS))
 
 
 def clean_customers(customers: DataFrame, default_email: str = DEFAULT_EMAIL) -> DataFrame:
@@ -72,6 +92,7 @@ def clean_customers(customers: DataFrame, default_email: str = DEFAULT_EMAIL) ->
     Ties are settled on the standardized values, so two tied versions that
     standardize alike give the same row whichever is picked.
     """
+    customers, name_back = _aside(customers)
     std = (
         with_signup_instant(customers)
         .withColumn("email", standardize_email("email", default_email))
@@ -81,14 +102,14 @@ def clean_customers(customers: DataFrame, default_email: str = DEFAULT_EMAIL) ->
         F.col("full_name").asc_nulls_last(), F.col("email").asc(), F.col("phone").asc_nulls_last()
     )
     latest = keep_first_per_customer(std, order)
-    return latest.select(
+    return name_back(latest.select(
         "customer_id",
         "full_name",
         "email",
         "phone",
         day_text(TS).alias("signup_date"),
         *_extras(customers),
-    )
+    ))
 
 
 def customer_versions(customers: DataFrame) -> DataFrame:

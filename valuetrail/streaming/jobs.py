@@ -113,9 +113,17 @@ def _update_log_writer(table: str):
     return write
 
 
-def _latest_per_key(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of every key in an update log: its row of the latest batch."""
-    log = spark.read.parquet(table)
+def _latest_per_key(running: DataFrame, table: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Current value of every key in an update log: its row of the latest batch.
+
+    Before the first batch there is no log, which counts as an empty one.
+    """
+    spark = running.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        log = spark.read.parquet(table)
+    else:
+        log = spark.createDataFrame([], running.schema).withColumn("batch_id", F.lit(0))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
@@ -139,7 +147,7 @@ def stream_customer_value(orders: DataFrame, rates: DataFrame, paths: StreamPath
         overflow_sum("usd_amount").alias("_usd_big"),
     )
     _run_update_log(running, paths)
-    current = _latest_per_key(orders.sparkSession, paths.table, ["customer_id"], ["orders", "_usd", "_usd_big"])
+    current = _latest_per_key(running, paths.table, ["customer_id"], ["orders", "_usd", "_usd_big"])
     return current.select(
         "customer_id", "orders", combine_sums("_usd", "_usd_big", zero_when_null=True).alias("usd_value")
     )
@@ -156,7 +164,7 @@ def stream_daily_revenue(orders: DataFrame, rates: DataFrame, paths: StreamPaths
     )
     _run_update_log(running, paths)
     current = _latest_per_key(
-        orders.sparkSession, paths.table, ["order_date"], ["orders", "_usd", "_usd_big", "unpriced_orders"]
+        running, paths.table, ["order_date"], ["orders", "_usd", "_usd_big", "unpriced_orders"]
     )
     return current.select(
         "order_date",
@@ -185,7 +193,7 @@ def stream_dq_order_counts(orders: DataFrame, paths: StreamPaths) -> DataFrame:
         .agg(F.sum("c.hit").cast("bigint").alias("row_count"))
     )
     _run_update_log(running, paths)
-    current = _latest_per_key(orders.sparkSession, paths.table, ["check_id"], ["row_count"])
+    current = _latest_per_key(running, paths.table, ["check_id"], ["row_count"])
     checks = orders.sparkSession.createDataFrame([(i,) for i in flags], "check_id int")
     return checks.join(current, "check_id", "left").select(
         "check_id", F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count")
