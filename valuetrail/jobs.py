@@ -42,9 +42,8 @@ def _dim_fct(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame
     return cust.clean_customers(s.customers), ords.clean_orders(s.orders, s.rates)
 
 
-def _report(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim, fct = _dim_fct(spark, source_dir)
-    return rep.clv_report(dim, fct)
+def _values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.customer_values(*_dim_fct(spark, source_dir))
 
 
 def _root(spark: SparkSession, output_root: str | None) -> str:
@@ -236,7 +235,7 @@ def rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clv_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir)
+    return rep.clv_report(*_dim_fct(spark, source_dir))
 
 
 def customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,19 +254,19 @@ def sort_by_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_customers_by_clv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.top_customers_by_clv(_report(spark, source_dir), k=100)
+    return rep.top_customers_by_clv(_values(spark, source_dir), k=100)
 
 
 def clv_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.clv_deciles(_report(spark, source_dir))
+    return rep.clv_deciles(_values(spark, source_dir))
 
 
 def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.cohort_summary(_report(spark, source_dir))
+    return rep.cohort_summary(_values(spark, source_dir))
 
 
 def cohort_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.cohort_repeat_rate(_report(spark, source_dir))
+    return rep.cohort_repeat_rate(_values(spark, source_dir))
 
 
 def cohort_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,7 +306,7 @@ def orphan_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     dim, fct = _dim_fct(spark, source_dir)
-    return rep.report_reconciliation(dim, fct, rep.clv_report(dim, fct))
+    return rep.report_reconciliation(dim, fct, rep.customer_values(dim, fct))
 
 
 def customer_monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,7 +466,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) ->
 
 
 def approx_clv_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_clv_quantiles(_report(spark, source_dir))
+    return approx.approx_clv_quantiles(_values(spark, source_dir))
 
 
 def approx_amount_quantiles_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -487,7 +486,7 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 def identity_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and lifetime value per real customer: ids that share contact details count as one."""
-    return identity.identity_value_report(customer_identity_clusters(spark, source_dir), _report(spark, source_dir))
+    return identity.identity_value_report(customer_identity_clusters(spark, source_dir), _values(spark, source_dir))
 
 
 def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,16 +71,20 @@ def sort_by_lifetime_value(totals: DataFrame) -> DataFrame:
     return totals.orderBy(F.col("lifetime_value_usd").desc(), F.col("customer_id").asc_nulls_last())
 
 
-def clv_report(dim: DataFrame, fct: DataFrame) -> DataFrame:
-    """Order count, lifetime value and signup cohort per customer, highest value first."""
-    totals = customer_order_totals(dim, fct).select(
+def customer_values(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """The rows of the value report in no order, for further aggregation."""
+    return customer_order_totals(dim, fct).select(
         "customer_id",
         "full_name",
         "total_orders_placed",
         "lifetime_value_usd",
         cohort_of("signup_date").alias("customer_cohort"),
     )
-    return sort_by_lifetime_value(totals)
+
+
+def clv_report(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Order count, lifetime value and signup cohort per customer, highest value first."""
+    return sort_by_lifetime_value(customer_values(dim, fct))
 
 
 def customer_orders(dim: DataFrame, fct: DataFrame) -> DataFrame:
