@@ -77,6 +77,25 @@ def test_a_batch_applied_twice_changes_nothing(small):
     assert (spark_rows(tables.fact_table()), spark_rows(tables.value_report())) == before
 
 
+@pytest.fixture()
+def stock(spark, out_dir):
+    """Made-up orders of forty customers, and three deliveries of one known order each, all applied."""
+    rates = spark.createDataFrame([], EXCHANGE_RATES)
+    orders = [(i, i % 40, "2023-05-01", 5.0, "USD", "x") for i in range(200)]
+    arrivals = [(i, i, i, i, "2023-05-01", 6.0, "USD", "y") for i in (1, 2, 3)]
+    dim = clean_customers(spark.createDataFrame([(i, "name", None, None, "2023-01-01") for i in range(40)], RAW_CUSTOMERS))
+    tables = OrderTables(ReleasedTables(spark, out_dir), buckets=2)
+    tables.start(spark.createDataFrame(orders, RAW_ORDERS), rates, dim)
+    tables.apply_all(spark.createDataFrame(arrivals, ORDER_ARRIVALS), rates)
+    return tables, lambda name: spark.read.parquet(f"{out_dir}/{name}").count()
+
+
+def test_a_delivery_writes_the_figures_of_its_customers_only(stock):
+    tables, written = stock
+    assert written("clv_report") + written("clv_changes") == 40 + 3
+    assert {r.lifetime_value_usd for r in tables.value_changes().collect()} == {26.0}
+
+
 def test_releases_count_what_changed(small):
     tables, arrivals, rates, _ = small
     tables.apply(1, arrivals, rates)

@@ -6,10 +6,13 @@ with its ``order_id``, and an arrival whose amount is not above zero withdraws
 the order.  Arrivals without an ``order_id`` cannot replace anything and are
 added.
 
-The fact table lies in hash buckets of the order id, so a batch reads and
-writes only the buckets of its orders.  All tables that a batch changes are
-published in one release together with the batch's number: readers never see
-them out of step, and a batch that is applied again changes nothing.
+A delivery adds files and leaves the stored ones as they are: its rows, the
+order ids that came with it and the new figures of the customers it touched.
+Readers leave out the rows whose order came again later, and take the newest
+figures of each customer.  What a delivery writes thus depends on its own size,
+and a backlog of deliveries needs one pass over the stored orders.  Each one is
+published as a release together with its number: readers never see the tables
+out of step, and a batch that is applied again changes nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from valuetrail.sources.schemas import CLV_REPORT, CUSTOMER_COLUMNS, FACT_COLUMN
 from valuetrail.sources.sinks import nan_to_null
 
 FCT_TABLE, DIM_TABLE, REPORT_TABLE, CHANGES_TABLE = "fct_orders", "dim_customers", "clv_report", "clv_changes"
-BUCKETS = 32  # about the table's size over 256 MB is a good number
+ARRIVED_TABLE = "arrived_orders"
+BUCKETS = 32  # about the report's size over 256 MB is a good number
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -35,36 +39,41 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def last_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The latest arrival of each order id; arrivals without an id all stay."""
-    latest = Window.partitionBy("order_id").orderBy(F.desc("arrival_no"))
-    identified = arrivals.where(F.col("order_id").isNotNull()).withColumn("_place", F.row_number().over(latest))
-    return identified.where("_place = 1").drop("_place").unionByName(arrivals.where(F.col("order_id").isNull()))
+    """The latest arrival of each order id in each delivery (``part``); arrivals without an id all stay.
+
+    ``_until`` is the next delivery with the same order, which replaces this arrival.
+    """
+    in_order = Window.partitionBy("order_id").orderBy(PART, "arrival_no")
+    identified = arrivals.where(F.col("order_id").isNotNull()).withColumn("_until", F.lead(PART).over(in_order))
+    latest = identified.where(F.col("_until").isNull() | (F.col("_until") > F.col(PART)))
+    return latest.unionByName(arrivals.where(F.col("order_id").isNull()).withColumn("_until", F.lit(None).cast("int")))
 
 
 class OrderTables:
-    """The fact table and what is derived from it, as one set of released tables."""
+    """The fact table and what is derived from it, as one set of released tables.
+
+    Part 0 of the fact table is the first load, part n the n-th delivery.  The
+    first value report lies in hash buckets of the customer id, so that a small
+    delivery reads only those of its customers.
+    """
 
     def __init__(self, tables: ReleasedTables, buckets: int = BUCKETS) -> None:
         self.tables, self.buckets = tables, buckets
 
     def start(self, orders: DataFrame, rates: DataFrame, dim: DataFrame | None = None) -> None:
-        """Store the first load; with ``dim`` also the customers and their value report."""
-        fct = self._stored(clean_orders(orders, rates))
+        """Store the first load; with ``dim`` also the customers and their value report.
+
+        Tables that have it already stay, so that a stopped run can go on.
+        """
+        if (FCT_TABLE if dim is None else REPORT_TABLE) in self.tables.members():
+            return
+        fct = nan_to_null(clean_orders(orders, rates)).select(*FACT_COLUMNS)
         changes = {FCT_TABLE: fct}
         if dim is not None:
-            spark = orders.sparkSession
-            kept = StagedTables(spark, "first-load")
-            fct, dim = kept.keep(fct), kept.keep(dim)
-            changes = {
-                FCT_TABLE: fct,
-                DIM_TABLE: dim.withColumn(PART, bucket_of("customer_id", self.buckets)),
-                REPORT_TABLE: self._report_rows(dim, _signed_totals(fct.withColumn("_sign", F.lit(1)))),
-            }
+            dim = StagedTables(orders.sparkSession, "first-load").keep(dim)
+            changes |= {DIM_TABLE: dim, REPORT_TABLE: self._report_rows(dim, _signed_totals(fct.withColumn("_sign", F.lit(1))))}
         self.tables.publish(changes)
 
-    def _stored(self, fct: DataFrame) -> DataFrame:
-        return nan_to_null(fct).select(*FACT_COLUMNS).withColumn(PART, bucket_of("order_id", self.buckets))
-
     def _report_rows(self, dim: DataFrame, totals: DataFrame) -> DataFrame:
         """One report row per customer with the exact sums behind it."""
         return dim.join(totals, "customer_id", "left").select(
@@ -75,61 +84,90 @@ class OrderTables:
 
     def apply(self, batch_no: int, arrivals: DataFrame, rates: DataFrame, lookup: DataFrame | None = None) -> None:
         """Bring one batch of arrivals into the fact table and, if stored, the value report."""
-        if str(batch_no) in self.tables.done():
-            return
-        staged = StagedTables(arrivals.sparkSession, "arrivals")
-        arrived = staged.keep(last_arrivals(arrivals).withColumn(PART, bucket_of("order_id", self.buckets)))
-        touched = [r[PART] for r in arrived.select(PART).distinct().collect()]  # at most one per bucket
-        stored = self.tables.read(FCT_TABLE, touched)
-        ids = broadcast_if_small(arrived.where(F.col("order_id").isNotNull()).select("order_id"))
-        added = self._stored(clean_orders(arrived.select(*ORDER_COLUMNS), rates, lookup))
-        changes = {FCT_TABLE: stored.join(ids, "order_id", "left_anti").select(*stored.columns).unionByName(added)}
-        parts = {FCT_TABLE: touched}
-        if REPORT_TABLE in self.tables.members():
-            removed = stored.join(ids, "order_id", "left_semi").withColumn("_sign", F.lit(-1))
-            change = staged.keep(_signed_totals(removed.unionByName(added.withColumn("_sign", F.lit(1)))))
-            groups = [r[PART] for r in change.select(bucket_of("customer_id", self.buckets).alias(PART)).distinct().collect()]
-            report = staged.keep(_add_totals(self.tables.read(REPORT_TABLE, groups), change))
-            changes |= {
-                REPORT_TABLE: report.drop("_touched"),
-                CHANGES_TABLE: report.where("_touched").drop("_touched").withColumn(PART, F.lit(batch_no).cast("int")),
-            }
-            parts |= {REPORT_TABLE: groups, CHANGES_TABLE: [batch_no]}
-        self.tables.publish(changes, parts, step=str(batch_no))
+        self._apply([batch_no], arrivals.withColumn("batch_no", F.lit(batch_no).cast("long")), rates, lookup)
 
     def apply_all(self, arrivals: DataFrame, rates: DataFrame) -> None:
         """Apply every batch that is not yet part of the tables, in rising order."""
-        lookup = broadcast_if_small(rate_lookup(rates))
-        for row in arrivals.select("batch_no").distinct().orderBy("batch_no").collect():  # one row per batch
-            self.apply(row.batch_no, arrivals.where(F.col("batch_no") == row.batch_no), rates, lookup)
+        batches = arrivals.select("batch_no").distinct().orderBy("batch_no").collect()  # one row per batch
+        self._apply([row.batch_no for row in batches], arrivals, rates)
+
+    def _apply(self, batches: list[int], arrivals: DataFrame, rates: DataFrame, lookup: DataFrame | None = None) -> None:
+        """Bring batches into the tables in the given order, one release each."""
+        done = self.tables.done()
+        parts = {part: batch for part, batch in enumerate((b for b in batches if str(b) not in done), len(done) + 1)}
+        if not parts:
+            return
+        spark = arrivals.sparkSession
+        places = F.broadcast(spark.createDataFrame(list(parts.items()), f"{PART} int, batch_no long"))
+        staged = StagedTables(spark, "arrivals")
+        arrived = staged.keep(last_arrivals(arrivals.join(places, "batch_no")))
+        priced = nan_to_null(clean_orders(arrived.select(*ORDER_COLUMNS, PART, "_until"), rates, lookup))
+        ids = arrived.where(F.col("order_id").isNotNull()).select("order_id", PART)
+        changes = {FCT_TABLE: priced.select(*FACT_COLUMNS, PART), ARRIVED_TABLE: ids}
+        if REPORT_TABLE in self.tables.members():
+            change = staged.keep(_running_totals(self._signed_rows(priced, ids)))
+            groups = [r[0] for r in change.select(bucket_of("customer_id", self.buckets)).distinct().collect()]  # at most one per bucket
+            changes[CHANGES_TABLE] = _add_totals(self._report(groups), change).join(places, PART)
+        self.tables.publish_steps(changes, {part: str(batch) for part, batch in parts.items()})
+
+    def _signed_rows(self, priced: DataFrame, ids: DataFrame) -> DataFrame:
+        """The orders that each delivery adds (``_sign`` 1) and takes away (-1)."""
+        first = ids.groupBy("order_id").agg(F.min(PART).alias(PART))
+        columns = ["order_id", "customer_id", "usd_amount", PART]
+        stored = self._facts().drop(PART).join(broadcast_if_small(first), "order_id").select(*columns)
+        replaced = priced.where(F.col("_until").isNotNull()).withColumn(PART, F.col("_until")).select(*columns)
+        gone = stored.unionByName(replaced).withColumn("_sign", F.lit(-1))
+        return gone.unionByName(priced.select(*columns).withColumn("_sign", F.lit(1)))
+
+    def _facts(self, release: int | None = None) -> DataFrame:
+        """The fact rows that no later delivery replaced."""
+        rows = self.tables.read(FCT_TABLE, release=release)
+        return rows.join(*self._came_again(release), "left_anti") if ARRIVED_TABLE in self.tables.members(release) else rows
+
+    def _came_again(self, release: int | None, after: int = 0) -> tuple[DataFrame, Column]:
+        """The order ids of the deliveries behind ``after``, and which fact rows they replace."""
+        ids = self.tables.read(ARRIVED_TABLE, release=release).where(F.col(PART) > after)
+        later = ids.select(F.col("order_id").alias("_id"), F.col(PART).alias("_later"))
+        return broadcast_if_small(later), (F.col("order_id") == F.col("_id")) & (F.col(PART) < F.col("_later"))
+
+    def _report(self, groups: list[int] | None = None) -> DataFrame:
+        """The newest report row of each customer, or of those in some buckets."""
+        first = self.tables.read(REPORT_TABLE, groups).drop(PART)
+        if CHANGES_TABLE not in self.tables.members():
+            return first
+        newest = Window.partitionBy("customer_id").orderBy(F.desc(PART))
+        changed = self.tables.read(CHANGES_TABLE).withColumn("_place", F.row_number().over(newest)).where("_place = 1")
+        if groups is not None:
+            changed = changed.where(bucket_of("customer_id", self.buckets).isin(groups))
+        return first.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed.select(*first.columns))
 
     def fact_table(self, release: int | None = None) -> DataFrame:
-        return self.tables.read(FCT_TABLE, release=release).select(*FACT_COLUMNS)
+        return self._facts(release).select(*FACT_COLUMNS)
 
     def customers(self, release: int | None = None) -> DataFrame:
         return self.tables.read(DIM_TABLE, release=release).select(*CUSTOMER_COLUMNS)
 
     def value_report(self) -> DataFrame:
         """The value report as it stands, highest value first."""
-        return sort_by_lifetime_value(_public(self.tables.read(REPORT_TABLE)).select(*CLV_REPORT.fieldNames()))
+        return sort_by_lifetime_value(_public(self._report()).select(*CLV_REPORT.fieldNames()))
 
     def value_changes(self) -> DataFrame:
         """Per batch the customers it touched, with their figures right after it."""
         return _public(self.tables.read(CHANGES_TABLE)).select(
-            F.col(PART).cast("long").alias("batch_no"), "customer_id", "total_orders_placed", "lifetime_value_usd"
+            "batch_no", "customer_id", "total_orders_placed", "lifetime_value_usd"
         )
 
 
 SUMS = ["_rows", "_orders", "_usd", "_usd_big"]
 
 
-def _signed_totals(fct: DataFrame) -> DataFrame:
-    """Rows, orders and dollars per customer, each row counting ``_sign`` times.
+def _signed_totals(fct: DataFrame, *within: str) -> DataFrame:
+    """Rows, orders and dollars per customer (and ``within``), each row counting ``_sign`` times.
 
     Dollars are in fixed point, so taking an order away again leaves no trace.
     """
     sign = F.col("_sign")
-    return fct.where(F.col("customer_id").isNotNull()).withColumn("_signed", F.col("usd_amount") * sign).groupBy("customer_id").agg(
+    return fct.where(F.col("customer_id").isNotNull()).withColumn("_signed", F.col("usd_amount") * sign).groupBy("customer_id", *within).agg(
         F.sum(sign).alias("_rows"),
         F.sum(F.when(F.col("order_id").isNotNull(), sign).otherwise(0)).alias("_orders"),
         F.coalesce(fixed_sum("_signed"), F.lit(0).cast("decimal(38,6)")).alias("_usd"),
@@ -137,14 +175,21 @@ def _signed_totals(fct: DataFrame) -> DataFrame:
     )
 
 
+def _running_totals(rows: DataFrame) -> DataFrame:
+    """Per delivery and customer it touches, what this and the deliveries before it change."""
+    change = _signed_totals(rows, PART)
+    so_far = Window.partitionBy("customer_id").orderBy(PART)  # at most one row per delivery
+    return change.select(
+        "customer_id", PART, *[F.sum(c).over(so_far).cast(change.schema[c].dataType).alias(c) for c in SUMS]
+    )
+
+
 def _add_totals(report: DataFrame, change: DataFrame) -> DataFrame:
-    """Report rows with a change added; ``_touched`` marks the customers that have one."""
-    renamed = change.select("customer_id", *[F.col(c).alias(f"{c}_change") for c in SUMS], F.lit(True).alias("_hit"))
-    joined = report.join(renamed, "customer_id", "left")
-    added = {
-        c: (F.col(c) + F.coalesce(F.col(f"{c}_change"), F.lit(0))).cast(report.schema[c].dataType).alias(c) for c in SUMS
-    }
-    return joined.select(*[added.get(c, F.col(c)) for c in report.columns], F.coalesce("_hit", F.lit(False)).alias("_touched"))
+    """The report rows of the customers that have a change, with it added; one per delivery."""
+    renamed = change.select("customer_id", PART, *[F.col(c).alias(f"{c}_change") for c in SUMS])
+    added = {c: (F.col(c) + F.col(f"{c}_change")).cast(report.schema[c].dataType).alias(c) for c in SUMS}
+    joined = report.join(broadcast_if_small(renamed), "customer_id")
+    return joined.select(*[added.get(c, F.col(c)) for c in report.columns], PART)
 
 
 def _public(report: DataFrame) -> DataFrame:

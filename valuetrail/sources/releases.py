@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 Members = dict[str, list[str]]  # name of a part -> what belongs to it, such as its folders
 PART = "part"
@@ -65,7 +65,8 @@ def release_members(spark: SparkSession, root: str, number: int | None = None) -
 class ReleasedTables:
     """Tables under one root that change together, a part at a time.
 
-    Every row has an integer column ``part``, such as a hash bucket or a month.
+    Every row has an integer column ``part``, such as a hash bucket or a month;
+    a table written without one has the single part 0.
     A change brings new rows for some parts; the files of all others stay.
     """
 
@@ -114,18 +115,46 @@ class ReleasedTables:
         """
         members = self.members()
         for name, rows in changes.items():
-            folder = f"{name}/run={uuid.uuid4().hex}"
-            # Few files per part; adaptive execution splits parts that are large.
-            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
-            written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").select(PART).distinct()
             replaced = None if not parts or name not in parts else {f"{name}/{part}" for part in parts[name]}
             members = {
                 key: value for key, value in members.items()
                 if not key.startswith(f"{name}/") or (replaced is not None and key not in replaced)
             }
-            members |= {name: [rows.schema.json()]}
-            for row in written.collect():  # one row per part
-                members.setdefault(f"{name}/{row[PART]}", []).append(folder)
+            _add(members, name, *self._write(name, rows))
         if step is not None:
             members[DONE] = [*members.get(DONE, []), step][-(steps_kept or 0) :]
         return publish_release(self.spark, self.root, members)
+
+    def publish_steps(self, changes: dict[str, DataFrame], steps: dict[int, str]) -> None:
+        """Write the new rows of several steps at once, then publish one release per step.
+
+        ``steps`` names the step of each part, in the order to publish; the
+        release of a step adds the rows of its part to those before.
+        """
+        written = {name: self._write(name, rows) for name, rows in changes.items()}
+        members = self.members()
+        for part, step in steps.items():
+            for name, (schema, folders) in written.items():
+                _add(members, name, schema, {part: folders[part]} if part in folders else {})
+            members[DONE] = [*members.get(DONE, []), step]
+            publish_release(self.spark, self.root, members)
+
+    def _write(self, name: str, rows: DataFrame) -> tuple[StructType, dict[int, str]]:
+        """Write rows to a new folder; returns their schema and the folder of each part.
+
+        Rows without a column ``part`` are all of part 0 and stay in the tasks that made them.
+        """
+        folder = f"{name}/run={uuid.uuid4().hex}"
+        if PART not in rows.columns:
+            rows.write.parquet(f"{self.root}/{folder}/{PART}=0")
+            return StructType([*rows.schema.fields, StructField(PART, IntegerType())]), {0: folder}
+        # Few files per part; adaptive execution splits parts that are large.
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").select(PART).distinct()
+        return rows.schema, {row[PART]: folder for row in written.collect()}  # one row per part
+
+
+def _add(members: Members, name: str, schema: StructType, folders: dict[int, str]) -> None:
+    members[name] = [schema.json()]
+    for part, folder in folders.items():
+        members[f"{name}/{part}"] = [*members.get(f"{name}/{part}", []), folder]
