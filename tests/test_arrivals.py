@@ -90,6 +90,12 @@ def stock(spark, out_dir):
     return tables, lambda name: spark.read.parquet(f"{out_dir}/{name}").count()
 
 
+def test_a_delivery_writes_its_own_orders_only(stock):
+    tables, written = stock
+    assert written("fct_orders") == 200 + 3
+    assert tables.fact_table().count() == 200
+
+
 def test_a_delivery_writes_the_figures_of_its_customers_only(stock):
     tables, written = stock
     assert written("clv_report") + written("clv_changes") == 40 + 3
