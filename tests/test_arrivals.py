@@ -102,6 +102,12 @@ def test_a_delivery_writes_the_figures_of_its_customers_only(stock):
     assert {r.lifetime_value_usd for r in tables.value_changes().collect()} == {26.0}
 
 
+def test_changes_between_releases_leave_out_what_stayed(stock):
+    tables, _ = stock
+    gone, new = (sorted((r.order_id, r.status) for r in rows.collect()) for rows in tables.fact_changes(2, 4))
+    assert gone == [(2, "x"), (3, "x")] and new == [(2, "y"), (3, "y")]
+
+
 def test_releases_count_what_changed(small):
     tables, arrivals, rates, _ = small
     tables.apply(1, arrivals, rates)

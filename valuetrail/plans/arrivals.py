@@ -25,7 +25,7 @@ from valuetrail.operators.orders import clean_orders, rate_lookup
 from valuetrail.operators.reports import cohort_of, sort_by_lifetime_value
 from valuetrail.operators.sizing import broadcast_if_small
 from valuetrail.session import StagedTables
-from valuetrail.sources.releases import PART, ReleasedTables
+from valuetrail.sources.releases import DONE, PART, ReleasedTables
 from valuetrail.sources.schemas import CLV_REPORT, CUSTOMER_COLUMNS, FACT_COLUMNS, ORDER_COLUMNS
 from valuetrail.sources.sinks import nan_to_null
 
@@ -144,6 +144,12 @@ class OrderTables:
     def fact_table(self, release: int | None = None) -> DataFrame:
         return self._facts(release).select(*FACT_COLUMNS)
 
+    def fact_changes(self, before: int, after: int) -> tuple[DataFrame, DataFrame]:
+        """Fact rows of release ``before`` that a later delivery replaced up to ``after``, and the rows added since."""
+        last = len(self.tables.members(before).get(DONE, []))
+        gone = self._facts(before).join(*self._came_again(after, last), "left_semi")
+        return gone.select(*FACT_COLUMNS), self._facts(after).where(F.col(PART) > last).select(*FACT_COLUMNS)
+
     def customers(self, release: int | None = None) -> DataFrame:
         return self.tables.read(DIM_TABLE, release=release).select(*CUSTOMER_COLUMNS)
 
@@ -204,21 +210,25 @@ def release_changes(orders: OrderTables, releases: list[int]) -> DataFrame:
     reported as 1, 2 and so on.  Rows are compared as often as they occur:
     customers by id and signup day, orders by all columns but the dollars.
     """
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
     parts = []
-    for name, read, keys in (
-        (DIM_TABLE, orders.customers, ["customer_id", "signup_date"]), (FCT_TABLE, orders.fact_table, ORDER_COLUMNS),
+    for name, read, changed, keys in (
+        (DIM_TABLE, orders.customers, lambda *both: map(orders.customers, both), ["customer_id", "signup_date"]),
+        (FCT_TABLE, orders.fact_table, orders.fact_changes, ORDER_COLUMNS),
     ):
         for place, number in enumerate(releases):
-            now = read(number).select(*keys, F.lit(1).alias("_now"), F.lit(0).alias("_before"))
+            counts = read(number).agg(F.count(F.lit(1)).alias("row_count"))
             if place:
-                earlier = read(releases[place - 1]).select(*keys, F.lit(0).alias("_now"), F.lit(1).alias("_before"))
-                now = now.unionByName(earlier)
-            counts = now.groupBy(*keys).agg(F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
-            more = F.col("_now") - F.col("_before")
-            total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
-            parts.append(counts.agg(
-                F.lit(place + 1).alias("release"), F.lit(name).alias("table_name"), total(F.col("_now")).alias("row_count"),
-                total(F.greatest(more, F.lit(0))).alias("rows_added"), total(F.greatest(-more, F.lit(0))).alias("rows_removed"),
+                gone, new = changed(releases[place - 1], number)
+                rows = gone.select(*keys, F.lit(-1).alias("_more")).unionByName(new.select(*keys, F.lit(1).alias("_more")))
+                more = F.col("_more")
+                counts = counts.crossJoin(rows.groupBy(*keys).agg(F.sum(more).alias("_more")).agg(
+                    total(F.greatest(more, F.lit(0))).alias("rows_added"), total(F.greatest(-more, F.lit(0))).alias("rows_removed"),
+                ))
+            else:
+                counts = counts.select("row_count", F.col("row_count").alias("rows_added"), F.lit(0).cast("long").alias("rows_removed"))
+            parts.append(counts.select(
+                F.lit(place + 1).alias("release"), F.lit(name).alias("table_name"), "*",
                 F.lit(place == len(releases) - 1).alias("is_current"),
             ))
     found = parts[0]
