@@ -3,12 +3,13 @@
 from itertools import accumulate
 
 import pytest
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from helpers import compare_rows, data_dir, spark_rows
 from valuetrail import jobs
 from valuetrail.operators.orders import clean_orders
 from valuetrail.operators.quality import dq_summary
-from valuetrail.plans.deliveries import audit_delivery, delivery_totals
+from valuetrail.plans.deliveries import audit_deliveries, audit_delivery, delivery_totals
 from valuetrail.sources.releases import ReleasedTables
 from valuetrail.sources.schemas import EXCHANGE_RATES, RAW_CUSTOMERS, RAW_ORDERS
 from valuetrail.sources.tables import read_orders, read_rates
@@ -39,6 +40,20 @@ def test_totals_equal_one_audit_of_all_deliveries(spark, out_dir):
     assert sorted(spark_rows(delivery_totals(tables))) == sorted(want)
 
 
+def test_waiting_deliveries_share_one_pass(spark, out_dir):
+    # Made-up deliveries; the third one is empty and the last brings a known finding again.
+    rates = spark.createDataFrame([("EUR", 1.1, "2023-05-01")], EXCHANGE_RATES)
+    customers = spark.createDataFrame([(1, "A", None, None, None)], RAW_CUSTOMERS)
+    orders = {0: [(1, 1, None, 5.0, "GBP", "x")], 1: [(2, 7, " ", 0.0, "BTC", "x")], 2: [], 3: [(1, 1, None, 5.0, "GBP", "y")]}
+    one, all_at_once = ReleasedTables(spark, f"{out_dir}/one"), ReleasedTables(spark, f"{out_dir}/all")
+    for number, rows in orders.items():
+        audit_delivery(one, number, spark.createDataFrame(rows, RAW_ORDERS), customers, rates)
+    rows = [(*row, number) for number, rows in orders.items() for row in rows]
+    together = spark.createDataFrame(rows, StructType([*RAW_ORDERS.fields, StructField("part", IntegerType())]))
+    audit_deliveries(all_at_once, list(orders), together, customers, rates)
+    assert sorted(spark_rows(delivery_totals(all_at_once))) == sorted(spark_rows(delivery_totals(one)))
+
+
 def test_first_delivery_equals_the_summary(spark, out_dir):
     found = spark_rows(jobs.delivery_audit(spark, data_dir("sf0.001"), out_dir))
     summary = {r.check_id: r.row_count for r in jobs.dq_summary(spark, data_dir("sf0.001")).collect()}

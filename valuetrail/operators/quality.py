@@ -179,8 +179,8 @@ def dq_orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def dq_missing_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Check 8: distinct non-base orders with no quote for their raw currency and day."""
+def dq_missing_rate(orders: DataFrame, rates: DataFrame, *within: str) -> DataFrame:
+    """Check 8: distinct non-base orders (per ``within``) with no quote for their raw currency and day."""
     candidates = orders.where(F.col("currency").isNotNull() & (F.col("currency") != BASE_CURRENCY))
     keys = broadcast_if_small(rate_keys(rates))
     unmatched = candidates.join(
@@ -188,14 +188,14 @@ def dq_missing_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
         (F.col("currency") == F.col("_q_currency")) & (F.col("order_date") == F.col("_q_date")),
         "left_anti",
     )
-    return unmatched.select("order_id", "currency", "order_date", "total_amount").distinct()
+    return unmatched.select("order_id", "currency", "order_date", "total_amount", *within).distinct()
 
 
-def dq_uncovered_currencies(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Check 9: distinct raw order currencies never quoted on any day."""
-    ordered = orders.where(F.col("currency").isNotNull()).select(F.col("currency").alias("order_currency"))
+def dq_uncovered_currencies(orders: DataFrame, rates: DataFrame, *within: str) -> DataFrame:
+    """Check 9: distinct raw order currencies (per ``within``) never quoted on any day."""
+    ordered = orders.where(F.col("currency").isNotNull()).select(F.col("currency").alias("order_currency"), *within)
     quoted = rates.select(F.col("currency").alias("order_currency"))
-    return ordered.subtract(quoted)
+    return ordered.distinct().join(quoted, "order_currency", "left_anti")
 
 
 def dq_missing_order_date(orders: DataFrame) -> DataFrame:
