@@ -104,6 +104,12 @@ def test_csv_export_is_lossless(spark, out_dir):
     assert spark.read.options(**CSV_OPTIONS).schema(DIM_CUSTOMERS).csv(f"{out_dir}/clean_customers").count() == 3
 
 
+def test_csv_export_splits_large_tables(spark, out_dir):
+    fct = spark.range(1_100_000).coalesce(1)
+    write_table(fct, f"{out_dir}/large", fmt="csv")
+    assert len([name for name in os.listdir(f"{out_dir}/large") if name.endswith(".csv")]) == 3
+
+
 def test_refresh_counts_and_rerun(spark, out_dir):
     src = os.path.join(out_dir, "src")
     write_sources(spark, src)

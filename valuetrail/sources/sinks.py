@@ -16,6 +16,10 @@ from pyspark.sql.types import DoubleType, FloatType
 from valuetrail.sources.tables import CSV_OPTIONS
 
 
+# Values may span lines, so a CSV file is read by one task; this keeps files at some tens of MB.
+CSV_ROWS_PER_FILE = 500_000
+
+
 class OutputIsInputError(ValueError):
     """The output location would overwrite one of the query's own inputs."""
 
@@ -75,7 +79,7 @@ def write_table(
     refuse_overwriting_inputs(df, location)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
