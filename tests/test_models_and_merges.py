@@ -51,6 +51,15 @@ def test_anomalies_flag_an_outlier(spark):
     assert sum(r["is_anomaly"] for r in scored.values()) == 1
 
 
+def test_frequent_customers_score_like_others(spark, monkeypatch):
+    # Made-up orders: customer 1 has most of them, some have no customer.
+    rows = [(i, 1 if i % 3 else (i % 7 or None), "2023-05-01", 20.0 + i * i % 31, "USD", "DONE") for i in range(300)]
+    fct = ords.clean_orders(orders_df(spark, rows), rates_df(spark, []))
+    want = spark_rows(models.order_amount_anomalies(fct))
+    monkeypatch.setattr(models, "FREQUENT_ROWS", 50)
+    assert compare_rows(spark_rows(models.order_amount_anomalies(fct)), want) is None
+
+
 def test_customer_merge_equals_rebuild_and_is_idempotent(spark, out_dir):
     raw = spark.read.parquet(f"{data_dir('odd')}/raw_customers.parquet")
     batches = raw.randomSplit([0.4, 0.3, 0.3], seed=1)
