@@ -1,14 +1,19 @@
 """Order deliveries: the fact table and value report against a replay in plain Python."""
 
+import re
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from helpers import compare_rows, data_dir, spark_rows
+from helpers import compare_rows, data_dir, plan_text, spark_rows
 from valuetrail import jobs
 from valuetrail.operators.customers import clean_customers
 from valuetrail.operators.orders import clean_orders
 from valuetrail.operators.reports import clv_report
+from valuetrail.operators.sizing import join_lookup
+from valuetrail.plans import arrivals as order_arrivals
 from valuetrail.plans.arrivals import OrderTables, release_changes
 from valuetrail.sources.releases import ReleasedTables
 from valuetrail.sources.schemas import EXCHANGE_RATES, ORDER_ARRIVALS, RAW_CUSTOMERS, RAW_ORDERS
@@ -69,6 +74,23 @@ def test_report_follows_every_batch(small):
     }
 
 
+def test_report_follows_deliveries_too_large_to_broadcast(small, monkeypatch):
+    monkeypatch.setattr(order_arrivals, "join_lookup", partial(join_lookup, max_rows=0))
+    test_report_follows_every_batch(small)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_large_lookup_shuffles_only_rows_that_may_match(spark, how):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, null, id div 2) AS order_id", "cast(id % 3 AS int) AS part")
+    known = spark.sql("SELECT if(id = 0, null, 77 * id) AS _id, 2 AS _later FROM range(200)").hint("merge")
+    later = F.col("part") < F.col("_later")
+    found = join_lookup(rows, "order_id", known, "_id", how, later, max_rows=0)
+    want = rows.join(known, (F.col("order_id") == F.col("_id")) & later, how)
+    assert Counter(spark_rows(found)) == Counter(spark_rows(want))
+    shuffled = [int(float(n)) for n in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_text(found))]
+    assert shuffled and max(shuffled) < 1_000
+
+
 def test_a_batch_applied_twice_changes_nothing(small):
     tables, arrivals, rates, _ = small
     tables.apply_all(arrivals, rates)

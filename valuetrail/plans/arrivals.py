@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from valuetrail.functions import combine_sums, fixed_sum, overflow_sum
 from valuetrail.operators.orders import clean_orders, rate_lookup
 from valuetrail.operators.reports import cohort_of, sort_by_lifetime_value
-from valuetrail.operators.sizing import broadcast_if_small
+from valuetrail.operators.sizing import broadcast_if_small, join_lookup
 from valuetrail.session import StagedTables
 from valuetrail.sources.releases import DONE, PART, ReleasedTables
 from valuetrail.sources.schemas import CLV_REPORT, CUSTOMER_COLUMNS, FACT_COLUMNS, ORDER_COLUMNS
@@ -112,9 +112,9 @@ class OrderTables:
 
     def _signed_rows(self, priced: DataFrame, ids: DataFrame) -> DataFrame:
         """The orders that each delivery adds (``_sign`` 1) and takes away (-1)."""
-        first = ids.groupBy("order_id").agg(F.min(PART).alias(PART))
+        first = ids.groupBy(F.col("order_id").alias("_id")).agg(F.min(PART).alias(PART))
         columns = ["order_id", "customer_id", "usd_amount", PART]
-        stored = self._facts().drop(PART).join(broadcast_if_small(first), "order_id").select(*columns)
+        stored = join_lookup(self._facts().drop(PART), "order_id", first, "_id", "inner").select(*columns)
         replaced = priced.where(F.col("_until").isNotNull()).withColumn(PART, F.col("_until")).select(*columns)
         gone = stored.unionByName(replaced).withColumn("_sign", F.lit(-1))
         return gone.unionByName(priced.select(*columns).withColumn("_sign", F.lit(1)))
@@ -122,13 +122,13 @@ class OrderTables:
     def _facts(self, release: int | None = None) -> DataFrame:
         """The fact rows that no later delivery replaced."""
         rows = self.tables.read(FCT_TABLE, release=release)
-        return rows.join(*self._came_again(release), "left_anti") if ARRIVED_TABLE in self.tables.members(release) else rows
+        return self._came_again(rows, "left_anti", release) if ARRIVED_TABLE in self.tables.members(release) else rows
 
-    def _came_again(self, release: int | None, after: int = 0) -> tuple[DataFrame, Column]:
-        """The order ids of the deliveries behind ``after``, and which fact rows they replace."""
+    def _came_again(self, rows: DataFrame, how: str, release: int | None, after: int = 0) -> DataFrame:
+        """The fact rows that a delivery behind ``after`` replaced (left_semi), or the others (left_anti)."""
         ids = self.tables.read(ARRIVED_TABLE, release=release).where(F.col(PART) > after)
         later = ids.select(F.col("order_id").alias("_id"), F.col(PART).alias("_later"))
-        return broadcast_if_small(later), (F.col("order_id") == F.col("_id")) & (F.col(PART) < F.col("_later"))
+        return join_lookup(rows, "order_id", later, "_id", how, F.col(PART) < F.col("_later"))
 
     def _report(self, groups: list[int] | None = None) -> DataFrame:
         """The newest report row of each customer, or of those in some buckets."""
@@ -147,7 +147,7 @@ class OrderTables:
     def fact_changes(self, before: int, after: int) -> tuple[DataFrame, DataFrame]:
         """Fact rows of release ``before`` that a later delivery replaced up to ``after``, and the rows added since."""
         last = len(self.tables.members(before).get(DONE, []))
-        gone = self._facts(before).join(*self._came_again(after, last), "left_semi")
+        gone = self._came_again(self._facts(before), "left_semi", after, last)
         return gone.select(*FACT_COLUMNS), self._facts(after).where(F.col(PART) > last).select(*FACT_COLUMNS)
 
     def customers(self, release: int | None = None) -> DataFrame:
