@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import compare_rows, data_dir, spark_rows
+from helpers import compare_rows, data_dir, plan_text, spark_rows
 from valuetrail import jobs
+from valuetrail.operators import history as versions_of
 from valuetrail.operators.history import customer_history, point_in_time_orders
 from valuetrail.sources.schemas import FCT_ORDERS, RAW_CUSTOMERS
 
@@ -62,7 +63,10 @@ def _day(text):
         return None
 
 
-def test_details_in_force_on_the_order_day(spark):
+@pytest.mark.parametrize("busy", [False, True])
+def test_details_in_force_on_the_order_day(spark, monkeypatch, busy):
+    if busy:
+        monkeypatch.setattr(versions_of, "BUSY_ORDERS", 8)  # customer 1 has 10 orders, the others 7
     customers = [
         (1, "undated", None, None, None), (1, "morning", None, None, "2023-05-02 08:00:00"),
         (1, "evening", None, None, "2023-05-02 20:00:00"), (1, "later", None, None, "2023-06-01"),
@@ -92,6 +96,31 @@ def test_details_in_force_on_the_order_day(spark):
     assert Counter(r.version_case for r in found.collect()).keys() == {"no_customer", "undated_order", "in_force", "before_signup"}
 
 
+def test_orders_and_versions_are_shuffled_once(spark, out_dir):
+    jobs.dim_customers_history(spark, data_dir("sf0.001"), out_dir)
+    stored = spark.read.parquet(f"{out_dir}/dim_customers_history")
+    fct = jobs.clean_orders(spark, data_dir("sf0.001"))
+    plan = plan_text(point_in_time_orders(fct.hint("merge"), stored), "simple")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "currency" not in line]
+    assert len(shuffles) == 3 and "Window" not in plan  # orders, versions, and the first day of each customer
+
+
+def test_a_busy_customer_is_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions_of, "BUSY_ORDERS", 100)
+    start = dt.date(2020, 1, 1)
+    days = [str(start + dt.timedelta(days=i)) for i in range(700)]
+    history = customer_history(spark.createDataFrame([(1, day, None, None, day) for day in days[100:]], RAW_CUSTOMERS))
+    fct = spark.createDataFrame([(i, 1, day, 5.0, "USD", "x", 5.0) for i, day in enumerate(days)], FCT_ORDERS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = point_in_time_orders(fct.hint("merge"), history).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert all(r.full_name == (r.order_date if r.order_id >= 100 else None) for r in found) and len(found) == 700
+    assert max(Counter(r.task for r in found).values()) < 350
+
+
 def test_orders_stay_as_they_are(spark):
     found = jobs.point_in_time_orders(spark, data_dir("odd"))
     orders = jobs.clean_orders(spark, data_dir("odd"))

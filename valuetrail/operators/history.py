point_in_time_orders: join orders to validity periods once

Symptom: the query shuffled far more data than it read, mostly customer details repeated for every order day.
Evidence: over 80 MB of tables (6 million orders) it wrote 714 MB of shuffle data; 199 MB of it were details per customer and day, and 5 shuffles served to find them.
Fix: orders join the validity periods of their customer directly. Customers with over 100,000 orders are spread over the tasks by week, so one busy customer does not fill a task.
Effect: at 1 GB of input CPU 1308 -> 702 s, shuffle 8.10 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.60 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 570 -> 377 MB; at 6 GB of input CPU 5202 -> 3535 s, shuffle 48.78 -> 24.57 GB, spill 0.00 -> 0.00 GB, read 9.39 -> 9.65 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 638 -> 487 MB; with hot keys, at 1 GB of input CPU 975 -> 845 s, shuffle 7.37 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.55 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 604 -> 377 MB.

@@ -6,7 +6,7 @@ an id with a great many versions is spread over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuetrail.functions import DEFAULT_EMAIL, leading_day, standardize_email, standardize_phone
@@ -15,6 +15,11 @@ from valuetrail.operators.ranking import with_next_row
 
 DETAILS = ["full_name", "email", "phone"]
 
+# Day numbers: orders without a day come before the undated version, and that before every real day.
+NO_DAY, UNDATED, NEVER = -(2**31), -(2**31) + 1, 2**31 - 1
+BUSY_ORDERS, MOST_BUSY = 100_000, 100  # a customer with more orders is not gathered in one task
+WEEKS = 512  # slots that the weeks of a busy customer take in turn
+
 
 def customer_history(customers: DataFrame, default_email: str = DEFAULT_EMAIL) -> DataFrame:
     """One row per customer id and signup instant: cleaned details, ``valid_from``, ``valid_to`` and ``is_current``.
@@ -44,6 +49,13 @@ def customer_history(customers: DataFrame, default_email: str = DEFAULT_EMAIL) -
     )
 
 
+def _busy_customers(fct: DataFrame) -> list[int]:
+    """The customers whose orders are too many for one task, at most ``MOST_BUSY`` of them, busiest first."""
+    counts = fct.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    busiest = counts.where(F.col("orders") > BUSY_ORDERS).orderBy(F.desc("orders"), "customer_id").limit(MOST_BUSY)
+    return [row.customer_id for row in busiest.collect()]
+
+
 def point_in_time_orders(fct: DataFrame, history: DataFrame) -> DataFrame:
     """The fact table plus the customer details that held on each order's day.
 
@@ -51,38 +63,40 @@ def point_in_time_orders(fct: DataFrame, history: DataFrame) -> DataFrame:
     day, else the undated one.  ``version_case`` is ``in_force``, or tells why
     the details are NULL: ``no_customer``, ``undated_order`` or ``before_signup``.
 
-    Only the distinct customers and days of the orders meet the versions, and of
-    these the last one of each day, so what a customer brings to one task is
-    bounded by the calendar and not by its orders or versions.
+    The periods of a customer and the time before them cover every day once, so
+    each order meets one row and is shuffled once.  Busy customers are spread
+    over the tasks by week, and their periods are repeated for the weeks they cover.
     """
-    orders = fct.select(F.struct("*").alias("order"), "customer_id", leading_day("order_date").alias("day"))
-    asked = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "day").distinct()
-    version = F.struct(*DETAILS, "valid_from")
-    versions = (
-        history.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.to_date("valid_from").alias("day"))
-        .agg(F.max_by(version, F.coalesce("valid_from", F.lit("0001-01-01").cast("timestamp_ntz"))).alias("version"))
-    )
-    both = versions.withColumn("asked", F.lit(0)).unionByName(asked.withColumn("asked", F.lit(1)), allowMissingColumns=True)
-    by_day = Window.partitionBy("customer_id").orderBy(F.col("day").asc_nulls_first(), "asked")
-    matched = (
-        both.withColumn("version", F.last("version", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("known", F.min("asked").over(Window.partitionBy("customer_id")) == 0)
-        .where("asked = 1 AND known")
+    busy = _busy_customers(fct)
+    week = lambda day: F.floor(day / 7)
+    known = history.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("id"),
+        F.coalesce(F.unix_date(F.to_date("valid_from")), F.lit(UNDATED)).alias("begins"),
+        F.coalesce(F.unix_date(F.to_date("valid_to")), F.lit(NEVER)).alias("ends"),
+        F.struct(*DETAILS, "valid_from").alias("version"),
     )
-    joined = orders.join(
-        matched.select(F.col("customer_id").alias("_id"), F.col("day").alias("_day"), "version", "known"),
-        (F.col("customer_id") == F.col("_id")) & F.col("day").eqNullSafe(F.col("_day")),
-        "left",
+    before = known.groupBy("id").agg(F.min("begins").alias("ends")).withColumn("begins", F.lit(NO_DAY))
+    first, last = week(F.col("begins")), week(F.col("ends") - 1)
+    weeks = F.when(F.col("id").isin(busy), F.sequence(first, F.least(last, first + WEEKS - 1))).otherwise(F.array(F.lit(0).cast("long")))
+    periods = (
+        known.where("begins < ends")  # the last version of a day holds on it
+        .unionByName(before, allowMissingColumns=True)
+        .withColumn("week", F.explode(weeks))
+        .withColumn("slot", F.pmod("week", F.lit(WEEKS)))
     )
+    customer = F.col("order.customer_id")
+    orders = fct.select(
+        F.struct("*").alias("order"), F.coalesce(F.unix_date(leading_day("order_date")), F.lit(NO_DAY)).alias("day")
+    ).withColumn("order_slot", F.when(customer.isNull() | customer.isin(busy), F.pmod(week(F.col("day")), F.lit(WEEKS))).otherwise(0))
+    joined = orders.join(periods, (customer == F.col("id")) & F.expr("order_slot = slot AND day >= begins AND day < ends"), "left")
     case = (
-        F.when(F.col("known").isNull(), "no_customer")
-        .when(F.col("day").isNull(), "undated_order")
+        F.when(F.col("id").isNull(), "no_customer")
+        .when(F.col("day") == NO_DAY, "undated_order")
         .when(F.col("version").isNotNull(), "in_force")
         .otherwise("before_signup")
     )
     return joined.select(
         *[F.col("order")[c].alias(c) for c in fct.columns],
-        *[F.when(case == "in_force", F.col("version")[c]).alias(c) for c in [*DETAILS, "valid_from"]],
+        *[F.col("version")[c].alias(c) for c in [*DETAILS, "valid_from"]],
         case.alias("version_case"),
     )
