@@ -142,6 +142,24 @@ def test_releases_count_what_changed(small):
     }
 
 
+def test_comparing_releases_reads_only_what_differs(small):
+    tables, arrivals, rates, _ = small
+    tables.apply(1, arrivals, rates)
+    counted = release_changes(tables, [1, 2])
+    assert counted.schema["row_count"].dataType.simpleString() == "bigint"
+    scans = re.findall(r"FileScan parquet \[.*?/(dim_customers|fct_orders)/run", plan_text(counted, "extended").split("Physical Plan")[1])
+    assert Counter(scans) == {"dim_customers": 1, "fct_orders": 3}  # first release twice, then what came later
+
+
+def test_customers_stored_anew_are_compared_as_often_as_they_occur(small, spark):
+    tables, arrivals, rates, _ = small
+    tables.apply(1, arrivals, rates)
+    rows = [(1, "name 1", None, None, "2023-01-01"), (None, "other", None, None, "2023-01-01"), (9, "new", None, None, None), (9, "new", None, None, None)]
+    tables.tables.publish({"dim_customers": spark.createDataFrame(rows, "customer_id long, full_name string, email string, phone string, signup_date string")})
+    found = {r.release: tuple(r)[2:] for r in release_changes(tables, [1, 3]).where("table_name = 'dim_customers'").collect()}
+    assert found == {1: (5, 5, 0, False), 2: (4, 2, 3, True)}
+
+
 def test_report_upkeep_ends_at_the_final_report(spark, out_dir):
     source = data_dir("sf0.001")
     changes = jobs.clv_report_upkeep(spark, source, out_dir).collect()

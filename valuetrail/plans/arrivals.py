refresh_releases: compare only what differs between releases

Symptom: counting what changed between two releases read the unchanged tables again.
Evidence: with 6 million orders the query read 46.1 million rows. The customers were compared with themselves although both releases name the same files, and all orders were counted once per release.
Fix: files that two releases share are left out of the comparison. Only the first release is counted in full; added and removed rows give the later counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 730 s, shuffle 2.34 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.55 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4747 -> 3372 s, shuffle 20.20 -> 18.57 GB, spill 0.92 -> 0.00 GB, read 26.26 -> 21.31 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1112 -> 958 s, shuffle 2.25 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.45 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -153,6 +153,11 @@ class OrderTables:
     def customers(self, release: int | None = None) -> DataFrame:
         return self.tables.read(DIM_TABLE, release=release).select(*CUSTOMER_COLUMNS)
 
+    def customer_changes(self, before: int, after: int) -> tuple[DataFrame, DataFrame]:
+        """Customer rows stored for one of two releases only: those of ``before`` and those of ``after``."""
+        gone, new = (self.tables.read(DIM_TABLE, release=a, besides=b) for a, b in ((before, after), (after, before)))
+        return gone.select(*CUSTOMER_COLUMNS), new.select(*CUSTOMER_COLUMNS)
+
     def value_report(self) -> DataFrame:
         """The value report as it stands, highest value first."""
         return sort_by_lifetime_value(_public(self._report()).select(*CLV_REPORT.fieldNames()))
@@ -209,29 +214,31 @@ def release_changes(orders: OrderTables, releases: list[int]) -> DataFrame:
     ``releases`` are release numbers of the store, oldest first; they are
     reported as 1, 2 and so on.  Rows are compared as often as they occur:
     customers by id and signup day, orders by all columns but the dollars.
+    Only the first release is counted in full; what changed since then gives
+    the rows of the later ones.
     """
     total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    more = F.col("_more")
     parts = []
     for name, read, changed, keys in (
-        (DIM_TABLE, orders.customers, lambda *both: map(orders.customers, both), ["customer_id", "signup_date"]),
+        (DIM_TABLE, orders.customers, orders.customer_changes, ["customer_id", "signup_date"]),
         (FCT_TABLE, orders.fact_table, orders.fact_changes, ORDER_COLUMNS),
     ):
         for place, number in enumerate(releases):
-            counts = read(number).agg(F.count(F.lit(1)).alias("row_count"))
             if place:
                 gone, new = changed(releases[place - 1], number)
                 rows = gone.select(*keys, F.lit(-1).alias("_more")).unionByName(new.select(*keys, F.lit(1).alias("_more")))
-                more = F.col("_more")
-                counts = counts.crossJoin(rows.groupBy(*keys).agg(F.sum(more).alias("_more")).agg(
-                    total(F.greatest(more, F.lit(0))).alias("rows_added"), total(F.greatest(-more, F.lit(0))).alias("rows_removed"),
-                ))
+                counts = rows.groupBy(*keys).agg(F.sum(more).alias("_more")).agg(
+                    total(F.greatest(more, F.lit(0))).alias("rows_added"), total(F.greatest(-more, F.lit(0))).alias("rows_removed")
+                )
             else:
-                counts = counts.select("row_count", F.col("row_count").alias("rows_added"), F.lit(0).cast("long").alias("rows_removed"))
-            parts.append(counts.select(
-                F.lit(place + 1).alias("release"), F.lit(name).alias("table_name"), "*",
-                F.lit(place == len(releases) - 1).alias("is_current"),
-            ))
+                counts = read(number).agg(F.count(F.lit(1)).alias("rows_added"), F.lit(0).cast("long").alias("rows_removed"))
+            parts.append(counts.select(F.lit(place + 1).alias("release"), F.lit(name).alias("table_name"), "*"))
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    return found
+    so_far = Window.partitionBy("table_name").orderBy("release")  # one row per release
+    return found.select(
+        "release", "table_name", F.sum(F.col("rows_added") - F.col("rows_removed")).over(so_far).alias("row_count"),
+        "rows_added", "rows_removed", (F.col("release") == len(releases)).alias("is_current"),
+    )

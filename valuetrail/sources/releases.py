@@ -77,9 +77,15 @@ class ReleasedTables:
         """The members of a release; none before the first one."""
         return release_members(self.spark, self.root, release) if release_numbers(self.spark, self.root) else {}
 
-    def read(self, name: str, parts: Iterable[int] | None = None, release: int | None = None) -> DataFrame:
-        """A table, or some of its parts, as of a release (default: the current one)."""
+    def read(
+        self, name: str, parts: Iterable[int] | None = None, release: int | None = None, besides: int | None = None
+    ) -> DataFrame:
+        """A table, or some of its parts, as of a release (default: the current one).
+
+        ``besides`` leaves out the folders that another release has too.
+        """
         members = self.members(release)
+        shared = {} if besides is None else self.members(besides)
         if name not in members:
             raise FileNotFoundError(f"{self.root} has no table {name}")
         schema = StructType.fromJson(json.loads(members[name][0]))
@@ -89,6 +95,7 @@ class ReleasedTables:
             for key, folders in members.items()
             if key.startswith(f"{name}/") and (wanted is None or key in wanted)
             for folder in folders
+            if folder not in shared.get(key, [])
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
