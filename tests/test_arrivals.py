@@ -91,6 +91,28 @@ def test_a_large_lookup_shuffles_only_rows_that_may_match(spark, how):
     assert shuffled and max(shuffled) < 1_000
 
 
+def test_arrivals_are_read_once(spark, out_dir):
+    spark.createDataFrame([*ARRIVALS, ARRIVALS[3]], ORDER_ARRIVALS).withColumn("part", F.col("batch_no").cast("int")).write.parquet(f"{out_dir}/t")
+    found = order_arrivals.last_arrivals(spark.read.parquet(f"{out_dir}/t"))
+    assert plan_text(found, "simple").count("FileScan") == 1
+    # The later arrival of order 10 counts in its delivery; the two without an id both stay.
+    assert Counter((r.arrival_no, r._until) for r in found.collect()) == {(5, None): 1, (6, 3): 1, (7, None): 2, (8, None): 1, (9, None): 1, (10, None): 1}
+
+
+def test_orders_of_the_first_load_are_priced_once(spark, out_dir, monkeypatch):
+    inputs, write = {}, ReleasedTables.write
+
+    def noted(self, name, rows):
+        inputs[name] = rows.inputFiles()
+        return write(self, name, rows)
+
+    monkeypatch.setattr(ReleasedTables, "write", noted)
+    s = read_sources(spark, data_dir("sf0.001"))
+    OrderTables(ReleasedTables(spark, out_dir)).start(s.orders, s.rates, clean_customers(s.customers))
+    assert any("raw_orders" in file for file in inputs["fct_orders"])
+    assert inputs["clv_report"] and all(out_dir in file for file in inputs["clv_report"])  # from the stored tables
+
+
 def test_a_batch_applied_twice_changes_nothing(small):
     tables, arrivals, rates, _ = small
     tables.apply_all(arrivals, rates)

@@ -43,10 +43,11 @@ def last_arrivals(arrivals: DataFrame) -> DataFrame:
 
     ``_until`` is the next delivery with the same order, which replaces this arrival.
     """
-    in_order = Window.partitionBy("order_id").orderBy(PART, "arrival_no")
-    identified = arrivals.where(F.col("order_id").isNotNull()).withColumn("_until", F.lead(PART).over(in_order))
-    latest = identified.where(F.col("_until").isNull() | (F.col("_until") > F.col(PART)))
-    return latest.unionByName(arrivals.where(F.col("order_id").isNull()).withColumn("_until", F.lit(None).cast("int")))
+    identified = F.col("order_id").isNotNull()
+    # An arrival without an id is a group of its own.
+    in_order = Window.partitionBy("order_id", F.when(~identified, F.col("arrival_no"))).orderBy(PART, "arrival_no")
+    followed = arrivals.withColumn("_until", F.when(identified, F.lead(PART).over(in_order)))
+    return followed.where(F.col("_until").isNull() | (F.col("_until") > F.col(PART)))
 
 
 class OrderTables:
@@ -67,11 +68,12 @@ class OrderTables:
         """
         if (FCT_TABLE if dim is None else REPORT_TABLE) in self.tables.members():
             return
-        fct = nan_to_null(clean_orders(orders, rates)).select(*FACT_COLUMNS)
+        dim = None if dim is None else self.tables.write(DIM_TABLE, dim)
+        fct = self.tables.write(FCT_TABLE, nan_to_null(clean_orders(orders, rates)).select(*FACT_COLUMNS))
         changes = {FCT_TABLE: fct}
-        if dim is not None:
-            dim = StagedTables(orders.sparkSession, "first-load").keep(dim)
-            changes |= {DIM_TABLE: dim, REPORT_TABLE: self._report_rows(dim, _signed_totals(fct.withColumn("_sign", F.lit(1))))}
+        if dim is not None:  # the report is made of the stored rows, so that orders are priced once
+            totals = _signed_totals(fct.rows.withColumn("_sign", F.lit(1)))
+            changes |= {DIM_TABLE: dim, REPORT_TABLE: self._report_rows(dim.rows, totals)}
         self.tables.publish(changes)
 
     def _report_rows(self, dim: DataFrame, totals: DataFrame) -> DataFrame:

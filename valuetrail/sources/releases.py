@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -25,6 +26,14 @@ def _file_system(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def _parts(spark: SparkSession, folder: str) -> list[int]:
+    """The parts that were written to a folder, from the names of its subfolders."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [status.getPath().getName() for status in found]
+    return sorted(int(name.removeprefix(f"{PART}=")) for name in names if name.startswith(f"{PART}="))
+
+
 def release_numbers(spark: SparkSession, root: str) -> list[int]:
     """The published releases, oldest first."""
     system, folder = _file_system(spark, root)
@@ -62,6 +71,15 @@ def release_members(spark: SparkSession, root: str, number: int | None = None) -
         stream.close()
 
 
+@dataclass(frozen=True)
+class WrittenRows:
+    """Rows of a table in a new folder that no release names yet."""
+
+    rows: DataFrame
+    schema: StructType
+    folders: dict[int, str]  # folder of each part
+
+
 class ReleasedTables:
     """Tables under one root that change together, a part at a time.
 
@@ -108,7 +126,7 @@ class ReleasedTables:
 
     def publish(
         self,
-        changes: dict[str, DataFrame],
+        changes: dict[str, DataFrame | WrittenRows],
         parts: dict[str, Iterable[int]] | None = None,
         step: str | None = None,
         steps_kept: int | None = None,
@@ -119,6 +137,7 @@ class ReleasedTables:
         nothing; rows of other parts are added.  Without an entry the whole
         table is replaced.  ``step`` is kept with the release, so that a caller
         can tell that it was applied; ``steps_kept`` forgets all but the last ones.
+        Rows that come from ``write`` are not written again.
         """
         members = self.members()
         for name, rows in changes.items():
@@ -127,7 +146,8 @@ class ReleasedTables:
                 key: value for key, value in members.items()
                 if not key.startswith(f"{name}/") or (replaced is not None and key not in replaced)
             }
-            _add(members, name, *self._write(name, rows))
+            written = rows if isinstance(rows, WrittenRows) else self.write(name, rows)
+            _add(members, name, written.schema, written.folders)
         if step is not None:
             members[DONE] = [*members.get(DONE, []), step][-(steps_kept or 0) :]
         return publish_release(self.spark, self.root, members)
@@ -138,27 +158,29 @@ class ReleasedTables:
         ``steps`` names the step of each part, in the order to publish; the
         release of a step adds the rows of its part to those before.
         """
-        written = {name: self._write(name, rows) for name, rows in changes.items()}
+        written = {name: self.write(name, rows) for name, rows in changes.items()}
         members = self.members()
         for part, step in steps.items():
-            for name, (schema, folders) in written.items():
-                _add(members, name, schema, {part: folders[part]} if part in folders else {})
+            for name, new in written.items():
+                _add(members, name, new.schema, {part: new.folders[part]} if part in new.folders else {})
             members[DONE] = [*members.get(DONE, []), step]
             publish_release(self.spark, self.root, members)
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[StructType, dict[int, str]]:
-        """Write rows to a new folder; returns their schema and the folder of each part.
+    def write(self, name: str, rows: DataFrame) -> WrittenRows:
+        """Write rows to a new folder, for a later ``publish`` and for what is derived from them.
 
         Rows without a column ``part`` are all of part 0 and stay in the tasks that made them.
         """
         folder = f"{name}/run={uuid.uuid4().hex}"
+        read = self.spark.read.schema(rows.schema)
         if PART not in rows.columns:
             rows.write.parquet(f"{self.root}/{folder}/{PART}=0")
-            return StructType([*rows.schema.fields, StructField(PART, IntegerType())]), {0: folder}
+            schema = StructType([*rows.schema.fields, StructField(PART, IntegerType())])
+            return WrittenRows(read.parquet(f"{self.root}/{folder}/{PART}=0"), schema, {0: folder})
         # Few files per part; adaptive execution splits parts that are large.
         rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").select(PART).distinct()
-        return rows.schema, {row[PART]: folder for row in written.collect()}  # one row per part
+        written = read.parquet(f"{self.root}/{folder}").select(*rows.columns)
+        return WrittenRows(written, rows.schema, {part: folder for part in _parts(self.spark, f"{self.root}/{folder}")})
 
 
 def _add(members: Members, name: str, schema: StructType, folders: dict[int, str]) -> None:
